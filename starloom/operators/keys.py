@@ -44,3 +44,22 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
         .withColumn(name, (F.col("_offset") + position + 1).cast("long"))
     )
     return numbered.select(name, *df.columns)
+
+
+def running_sum(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows strictly before each row in ``order``.
+
+    Same plan as :func:`number_rows`: one distributed sort, a checkpoint, a
+    per-partition total, and a bounded broadcast of partition offsets; the sum
+    within a partition is a window over that partition's rows only.
+    """
+    checkpoint_dir(df.sparkSession)
+    tagged = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
+    tagged = tagged.withColumn("_part", F.shiftright(F.col("_row_id"), _POSITION_BITS)).checkpoint(eager=True)
+    sums = tagged.groupBy("_part").agg(F.sum(F.col(value).cast("long")).alias("_part_sum"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_part", F.coalesce(F.sum("_part_sum").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy("_row_id").rowsBetween(Window.unboundedPreceding, -1)
+    local = F.coalesce(F.sum(F.col(value).cast("long")).over(within), F.lit(0))
+    out = tagged.join(F.broadcast(offsets), "_part").withColumn(name, (F.col("_offset") + local).cast("long"))
+    return out.select(*df.columns, name)
