@@ -1,0 +1,3 @@
+-- The restarted run publishes exactly the rows of an uninterrupted run.
+-- uses: fact_sales
+SELECT * FROM fact_sales
