@@ -1,0 +1,65 @@
+"""Bounded-memory frequency sketch: mergeable Misra-Gries summaries.
+
+Each partition keeps at most ``k`` counters.  Arrow batches are counted
+with one vectorised ``value_counts`` and merged into the counters; whenever
+more than ``k`` keys are held, the (k+1)-th largest count is subtracted from
+all counters and non-positive ones are dropped.  A partition of ``n`` rows
+then under-counts any key by at most ``n / (k + 1)``, so the per-key sums of
+all partitions' counters under-count by at most ``N / (k + 1)`` overall.
+Only the summaries (at most ``k`` rows per partition) are shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.session import checkpoint_dir
+
+_SUMMARY = "key string, count long, is_total boolean"
+
+
+def _misra_gries(key: str, k: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict[str, int] = {}
+        rows = 0
+        for pdf in batches:
+            values = pdf[key]
+            rows += len(values)
+            for item, c in values.value_counts(sort=False).items():
+                counters[item] = counters.get(item, 0) + int(c)
+            if len(counters) > k:
+                cut = sorted(counters.values(), reverse=True)[k]
+                counters = {item: c - cut for item, c in counters.items() if c > cut}
+        out = pd.DataFrame(
+            {"key": list(counters), "count": list(counters.values()), "is_total": [False] * len(counters)}
+        )
+        total = pd.DataFrame({"key": [None], "count": [rows], "is_total": [True]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    return summarise
+
+
+def heavy_hitters(df: DataFrame, key: str, min_share: float, k: int = 2000) -> DataFrame:
+    """Keys holding at least ``min_share`` of the rows, with estimated counts.
+
+    Returns ``(key, estimate, rows)``.  Every key with a true share of at
+    least ``min_share`` is reported; a reported key's true count lies in
+    ``[estimate - N/(2(k+1)), estimate + N/(2(k+1))]`` (the estimate is the
+    midpoint of the Misra-Gries interval) and its share is at least
+    ``min_share - 1/(k+1)``.  ``key`` must hold non-NULL strings.
+    """
+    checkpoint_dir(df.sparkSession)
+    summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(_misra_gries(key, k), _SUMMARY)
+    merged = summaries.groupBy("key", "is_total").agg(F.sum("count").alias("count")).checkpoint(eager=True)
+    n = merged.where("is_total").agg(F.sum("count")).first()[0] or 0
+    slack = n / (k + 1)
+    found = merged.where(~F.col("is_total") & (F.col("count") >= F.lit(min_share * n - slack)))
+    return found.select(
+        "key",
+        (F.col("count").cast("double") + F.lit(slack / 2)).alias("estimate"),
+        F.lit(n).cast("long").alias("rows"),
+    )

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_start, whole_years_between
 from starloom.functions.text import fold
 from starloom.operators.keys import number_rows, running_sum
+from starloom.operators.sketches import heavy_hitters
 from starloom.plans.inputs import cleaned, cleaned_table, customer_dimension_rows, enriched_fact, star
 from starloom.plans.silver import DEFAULT_AS_OF
 from starloom.session import checkpoint_dir
+from starloom.sources.tables import read_table
 
 
 def cleaned_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -582,3 +584,10 @@ def guest_account_share(spark: SparkSession, source_dir: str, guest_id: int = 10
         total(F.when(guest, F.col("sls_sales"))).alias("guest_revenue"),
     )
     return out.withColumn("guest_line_share", ratio("guest_lines", "lines"))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Products on at least ``min_share`` of raw sales lines, from one bounded-memory pass."""
+    raw_sales = read_table(spark, source_dir, "crm_sales_details").where(F.col("sls_prd_key").isNotNull())
+    found = heavy_hitters(raw_sales.select(fold("sls_prd_key").alias("product_number")), "product_number", min_share)
+    return found.select(F.col("key").alias("product_number"), F.col("estimate").alias("lines_estimate"))

@@ -83,3 +83,31 @@ def test_order_value_quantiles_within_rank_tolerance(spark, medium_dir):
             v = got[y][col]
             ranks = [i + 1 for i, a in enumerate(amounts) if a == v]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_heavy_hitters_meet_their_bounds(spark, medium_dir):
+    got = {r["product_number"]: r["lines_estimate"] for r in reports.approx_top_products(spark, medium_dir).collect()}
+    exact = duck(medium_dir).sql(
+        "SELECT upper(rtrim(sls_prd_key)), count(*) FROM crm_sales_details WHERE sls_prd_key IS NOT NULL GROUP BY 1"
+    ).fetchall()
+    n = sum(c for _, c in exact)
+    counts = dict(exact)
+    for key, c in counts.items():
+        if c >= 0.01 * n:
+            assert key in got
+    for key, est in got.items():
+        assert counts[key] >= 0.005 * n
+        assert abs(est - counts[key]) <= 0.001 * n
+
+
+def test_misra_gries_on_built_skewed_rows(spark):
+    from starloom.operators.sketches import heavy_hitters
+
+    # Made-up keys: one key holds a third of the rows, a long tail holds the rest.
+    rows = [("hot",)] * 3000 + [(f"k{i % 4000}",) for i in range(6000)] + [("warm",)] * 200
+    df = spark.createDataFrame(rows, "key string").repartition(4)
+    got = {r["key"]: r["estimate"] for r in heavy_hitters(df, "key", 0.01, k=500).collect()}
+    n = len(rows)
+    assert set(got) == {"hot", "warm"}
+    assert abs(got["hot"] - 3000) <= n / 501
+    assert abs(got["warm"] - 200) <= n / 501
