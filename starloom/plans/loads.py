@@ -17,6 +17,7 @@ from starloom.plans import silver as silver_plans
 from starloom.plans.warehouse import Warehouse, Written, new_run_id
 from starloom.schemas import FEEDS
 from starloom.session import warehouse_root
+from starloom.sources.csv import read_extracts
 from starloom.sources.feeds import feed_lines_of, judge_lines, rejected_lines
 from starloom.sources.tables import read_table
 
@@ -227,6 +228,33 @@ def write_bronze(wh: Warehouse, lines: DataFrame, run_id: str, max_rejects: int
     return mine.drop("run_id")
 
 
+def load_bronze_files(
+    spark: SparkSession, source_root: str, root: str | None = None, run_id: str | None = None, max_rejects: int = 10
+) -> tuple[Warehouse, str]:
+    """Load the six CSV extracts below ``source_root`` into published raw tables.
+
+    A feed with more than ``max_rejects`` rejected lines is not loaded: its
+    write fails with the count in the audit log, nothing of the layer is
+    published, and the previous raw tables stay readable.
+    """
+    wh = Warehouse(spark, root)
+    run_id = run_id or new_run_id()
+    written = wh.completed(run_id, "bronze")
+    for table, (rows, rejects) in read_extracts(spark, source_root).items():
+        if table in written:
+            continue
+        bad = rejects.count()
+        if bad > max_rejects:
+
+            def refuse(counted, table=table, bad=bad):
+                raise ValueError(f"{table}: {bad} rejected lines exceed the limit of {max_rejects}")
+
+            wh.write(run_id, "bronze", table, refuse)
+        written[table] = wh.write(run_id, "bronze", table, lambda counted, rows=rows: counted(rows).drop("source_file"))
+    wh.publish(run_id, "bronze", written)
+    return wh, run_id
+
+
 def load_bronze(spark: SparkSession, source_dir: str, max_rejects: int = 10) -> DataFrame:
     """Parse the delivered CSV lines into typed raw tables; one outcome row per file."""
     wh = Warehouse(spark, scratch_root(spark))
@@ -238,6 +266,7 @@ __all__ = [
     "delivery_outcomes",
     "load_audit",
     "load_bronze",
+    "load_bronze_files",
     "load_silver",
     "refresh",
     "refresh_gold",

@@ -59,11 +59,12 @@ def _parse(value: Column, dtype: T.DataType) -> Column:
     return value
 
 
-def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+def judge_lines(lines: DataFrame, feed: Feed, has_header_rows: bool = True) -> DataFrame:
     """Data lines of one feed with ``reason`` (NULL when accepted) and the typed columns.
 
     Input columns: ``source_file``, ``line_no``, ``line``.  Header lines
-    (``line_no = 1``) are excluded.
+    (``line_no = 1``) are excluded unless the reader already dropped them
+    (``has_header_rows=False``).
     """
     text = line_text(F.col("line"))
     fields = F.split(text, ",", -1)
@@ -85,7 +86,7 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         .when(any_long, "too_long")
         .when(any_bad, "type")
     )
-    data = lines.where(F.col("line_no") > 1)
+    data = lines.where(F.col("line_no") > 1) if has_header_rows else lines
     return data.select("source_file", "line_no", "line", reason.alias("reason"), *values)
 
 
