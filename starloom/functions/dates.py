@@ -14,22 +14,49 @@ def is_eight_digit(c) -> Column:
     return (c >= F.lit(10_000_000)) & (c <= F.lit(99_999_999))
 
 
+def _parts(c: Column) -> tuple[Column, Column, Column]:
+    year = F.call_function("div", c, F.lit(10_000))
+    month = F.pmod(F.call_function("div", c, F.lit(100)), F.lit(100))
+    return year, month, F.pmod(c, F.lit(100))
+
+
+def days_in_month(year: Column, month: Column) -> Column:
+    """Length of a month by the Gregorian rule (no exception for any input)."""
+    leap = ((F.pmod(year, F.lit(4)) == 0) & (F.pmod(year, F.lit(100)) != 0)) | (F.pmod(year, F.lit(400)) == 0)
+    return (
+        F.when(month == 2, F.when(leap, 29).otherwise(28))
+        .when(month.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
+
+
+def is_calendar_date(c) -> Column:
+    """An eight-digit positive ``yyyymmdd`` integer that names a real day."""
+    c = as_col(c)
+    y, m, d = _parts(c)
+    return is_eight_digit(c) & m.between(1, 12) & (d >= 1) & (d <= days_in_month(y, m))
+
+
 def int_to_date(c, strict: bool = False) -> Column:
     """``yyyymmdd`` integer to a date; NULL unless positive with eight digits.
 
     An eight-digit value naming no calendar day (``20230230``) gives NULL, or
     raises when ``strict`` is set, which is how the source system behaves.
+    The date is built arithmetically (no string parsing); ``make_date`` only
+    sees values already checked against the calendar.
     """
     c = as_col(c)
-    text = c.cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when(is_eight_digit(c), parsed)
+    y, m, d = _parts(c)
+    valid = F.make_date(y.cast("int"), m.cast("int"), d.cast("int"))
+    if strict:
+        return F.when(is_eight_digit(c), F.to_date(c.cast("string"), "yyyyMMdd"))
+    return F.when(is_calendar_date(c), valid)
 
 
 def is_impossible_date(c) -> Column:
     """Eight-digit positive value that is not a real calendar date."""
     c = as_col(c)
-    return is_eight_digit(c) & F.try_to_date(c.cast("string"), "yyyyMMdd").isNull()
+    return is_eight_digit(c) & ~is_calendar_date(c)
 
 
 def month_start(c) -> Column:

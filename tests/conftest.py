@@ -29,6 +29,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("starloom-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .config("starloom.warehouse.dir", f"{scratch}/starloom")
