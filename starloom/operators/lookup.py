@@ -24,6 +24,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
+def project(df: DataFrame, names: dict[str, str | Column]) -> DataFrame:
+    """Select, order and rename: output name -> input column name or expression."""
+    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(out) for out, src in names.items()])
+
+
 def lookup(
     left: DataFrame,
     right: DataFrame,
@@ -41,7 +46,7 @@ def lookup(
     are materialised as one column so a following lookup on the same key reuses
     the shuffle partitioning.
     """
-    keyed_right = right.select(right_key.alias(key_name), *columns)
+    keyed_right = right.select(right_key.alias(key_name), *[F.col(c) for c in columns])
     if require_unique:
         dup = keyed_right.where(F.col(key_name).isNotNull()).groupBy(key_name).count().where("count > 1")
         if dup.limit(1).count():

@@ -19,7 +19,7 @@ from starloom.functions.text import fold
 from starloom.operators.cleanse import prefer_source
 from starloom.operators.history import current_versions
 from starloom.operators.keys import number_rows
-from starloom.operators.lookup import broadcast_if_small
+from starloom.operators.lookup import broadcast_if_small, lookup, project
 
 #: The category master has a few dozen rows; beyond this bound it is joined
 #: by shuffle instead of broadcast.
@@ -68,21 +68,19 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     computed once so the second join reuses the first join's partitioning.
     """
     key = "_cust_match"
-    c = customers.withColumn(key, fold("cst_key"))
-    d = demographics.select(fold("cid").alias(key), "bdate", "gen")
-    loc = locations.select(fold("cid").alias(key), "cntry")
-    joined = c.join(d, key, "left").join(loc, key, "left")
-    return joined.select(
-        F.col("cst_id").alias("customer_id"),
-        F.col("cst_key").alias("customer_number"),
-        F.col("cst_firstname").alias("first_name"),
-        F.col("cst_lastname").alias("last_name"),
-        F.col("cntry").alias("country"),
-        prefer_source(F.col("cst_gndr"), F.col("gen"), UNKNOWN).alias("gender"),
-        F.col("cst_marital_status").alias("marital_status"),
-        F.col("bdate").alias("birth_date"),
-        F.col("cst_create_date").alias("create_date"),
-    )
+    with_demo = lookup(customers, demographics, fold("cst_key"), fold("cid"), ["bdate", "gen"], key_name=key)
+    joined = lookup(with_demo, locations, fold("cst_key"), fold("cid"), ["cntry"], key_name=key)
+    return project(joined, {
+        "customer_id": "cst_id",
+        "customer_number": "cst_key",
+        "first_name": "cst_firstname",
+        "last_name": "cst_lastname",
+        "country": "cntry",
+        "gender": prefer_source(F.col("cst_gndr"), F.col("gen"), UNKNOWN),
+        "marital_status": "cst_marital_status",
+        "birth_date": "bdate",
+        "create_date": "cst_create_date",
+    })
 
 
 def customer_order() -> list[Column]:
@@ -97,22 +95,21 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions enriched with category attributes (unnumbered)."""
-    key = "_cat_match"
-    cats = categories.select(fold("id").alias(key), "cat", "subcat", "maintenance")
-    current = current_versions(products, "prd_end_dt").withColumn(key, fold("prd_cat"))
-    joined = current.join(broadcast_if_small(cats, CATEGORY_BROADCAST_ROWS), key, "left")
-    return joined.select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("prd_cat").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("subcategory"),
-        F.col("maintenance"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_cost").alias("product_cost"),
-        F.col("prd_start_dt").alias("product_startdate"),
-    )
+    cats = broadcast_if_small(categories.select("id", "cat", "subcat", "maintenance"), CATEGORY_BROADCAST_ROWS)
+    current = current_versions(products, "prd_end_dt")
+    joined = lookup(current, cats, fold("prd_cat"), fold("id"), ["cat", "subcat", "maintenance"], key_name="_cat_match")
+    return project(joined, {
+        "product_id": "prd_id",
+        "product_number": "prd_key",
+        "product_name": "prd_nm",
+        "category_id": "prd_cat",
+        "category": "cat",
+        "subcategory": "subcat",
+        "maintenance": "maintenance",
+        "product_line": "prd_line",
+        "product_cost": "prd_cost",
+        "product_startdate": "prd_start_dt",
+    })
 
 
 def product_order() -> list[Column]:
@@ -146,21 +143,20 @@ def fact_rows(
     the attributes they group on, so the published fact and every report share
     one plan shape: two left lookups over the sales scan.
     """
-    ck, pk = "_fact_cust", "_fact_prod"
-    c = customers.select(F.col("customer_id").alias(ck), *[F.col(a) for a in customer_attrs])
-    p = products.select(fold("product_number").alias(pk), *[F.col(a) for a in product_attrs])
-    lines = sales.select(
-        F.col("sls_ord_num").alias("order_number"),
-        F.col("sls_cust_id").alias(ck),
-        fold("sls_prd_key").alias(pk),
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_price").alias("price"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_sales").alias("sales_amount"),
-    )
-    return lines.join(c, ck, "left").join(p, pk, "left").drop(ck, pk)
+    lines = project(sales, {
+        "order_number": "sls_ord_num",
+        "_cust_id": "sls_cust_id",
+        "_prd_key": "sls_prd_key",
+        "order_date": "sls_order_dt",
+        "shipping_date": "sls_ship_dt",
+        "due_date": "sls_due_dt",
+        "price": "sls_price",
+        "quantity": "sls_quantity",
+        "sales_amount": "sls_sales",
+    })
+    with_cust = lookup(lines, customers, F.col("_cust_id"), F.col("customer_id"), list(customer_attrs), key_name="_fact_cust")
+    joined = lookup(with_cust, products, fold("_prd_key"), fold("product_number"), list(product_attrs), key_name="_fact_prod")
+    return joined.drop("_fact_cust", "_fact_prod", "_cust_id", "_prd_key")
 
 
 def fact_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFrame:
