@@ -1,39 +1,59 @@
-"""Build the layers a report or job starts from, out of a folder of raw tables.
+"""Build the layers a report or job starts from.
 
-Each call composes lazy DataFrames over the raw Parquet scans; nothing is
-cached between calls, so every result grows with the tables it reads.
+A *source* is either a folder of raw Parquet tables or a :class:`Warehouse`.
+From a folder, every call composes lazy DataFrames over the raw scans
+(nothing is cached between calls, so work grows with the tables).  From a
+warehouse, the published raw, cleaned and star-schema tables are read, so
+reports run on what the last refresh published.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions.codes import UNKNOWN_AS_WRITTEN
 from starloom.plans import gold, silver as silver_plans
-from starloom.sources.tables import read_raw, read_table
+from starloom.plans.warehouse import Warehouse
+from starloom.schemas import RAW_SCHEMAS
+from starloom.sources.tables import read_table
 
+Source = Union[str, Warehouse]
 
-def raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+
+def raw_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One raw table (``feed_lines`` included) from a folder, or the published raw layer."""
+    if isinstance(source, Warehouse):
+        return source.read("bronze", name)
+    return read_table(spark, source, name)
+
+
+def raw(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     """The six raw tables."""
-    return read_raw(spark, source_dir)
+    return {name: raw_table(spark, source, name) for name in RAW_SCHEMAS}
 
 
 def cleaned(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     as_of: _dt.date = silver_plans.DEFAULT_AS_OF,
     unknown: str = UNKNOWN_AS_WRITTEN,
 ) -> dict[str, DataFrame]:
-    """The six cleaned tables computed from the raw ones."""
-    return silver_plans.clean_all(raw(spark, source_dir), as_of=as_of, unknown=unknown)
+    """The six cleaned tables (published ones when reading a warehouse with the default label)."""
+    if isinstance(source, Warehouse) and unknown == UNKNOWN_AS_WRITTEN:
+        return {name: source.read("silver", name) for name in silver_plans.SILVER_TABLES}
+    return silver_plans.clean_all(raw(spark, source), as_of=as_of, unknown=unknown)
 
 
-def cleaned_table(spark: SparkSession, source_dir: str, name: str, as_of: _dt.date = silver_plans.DEFAULT_AS_OF):
+def cleaned_table(spark: SparkSession, source: Source, name: str, as_of: _dt.date = silver_plans.DEFAULT_AS_OF):
     """One cleaned table, reading only its own raw table."""
-    r = read_table(spark, source_dir, name)
+    if isinstance(source, Warehouse):
+        return source.read("silver", name)
+    r = read_table(spark, source, name)
     return {
         "crm_cust_info": lambda: silver_plans.clean_customers(r),
         "crm_prd_info": lambda: silver_plans.clean_products(r),
@@ -44,39 +64,57 @@ def cleaned_table(spark: SparkSession, source_dir: str, name: str, as_of: _dt.da
     }[name]()
 
 
-def star(spark: SparkSession, source_dir: str, as_of: _dt.date = silver_plans.DEFAULT_AS_OF, unknown: str = UNKNOWN_AS_WRITTEN) -> gold.Star:
+def star(spark: SparkSession, source: Source, as_of: _dt.date = silver_plans.DEFAULT_AS_OF, unknown: str = UNKNOWN_AS_WRITTEN) -> gold.Star:
     """Published star schema (numbered dimensions and fact)."""
-    return gold.build_star(cleaned(spark, source_dir, as_of, unknown))
+    if isinstance(source, Warehouse) and unknown == UNKNOWN_AS_WRITTEN:
+        return gold.Star(*(source.read("gold", t) for t in ("dim_customers", "dim_products", "fact_sales")))
+    return gold.build_star(cleaned(spark, source, as_of, unknown))
 
 
-def customer_dimension_rows(spark: SparkSession, source_dir: str, as_of: _dt.date = silver_plans.DEFAULT_AS_OF) -> DataFrame:
+def customer_dimension_rows(spark: SparkSession, source: Source, as_of: _dt.date = silver_plans.DEFAULT_AS_OF) -> DataFrame:
     """Customer dimension rows without the surrogate key."""
-    s = cleaned(spark, source_dir, as_of)
+    if isinstance(source, Warehouse):
+        return source.read("gold", "dim_customers").drop("customer_key")
+    s = cleaned(spark, source, as_of)
     return gold.customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 
-def product_dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_dimension_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Product dimension rows without the surrogate key."""
-    s = cleaned(spark, source_dir)
+    if isinstance(source, Warehouse):
+        return source.read("gold", "dim_products").drop("product_key")
+    s = cleaned(spark, source)
     return gold.product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"])
 
 
 def enriched_fact(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     customer_attrs: Sequence[str] = (),
     product_attrs: Sequence[str] = (),
     as_of: _dt.date = silver_plans.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Fact lines carrying the named dimension attributes.
 
-    Each fact row of the published star corresponds to one (line, customer row,
-    product row) match; joining by source id to the dimension rows gives the
-    same rows as joining the fact back to its dimensions by surrogate key.
-    Surrogate keys are numbered only when a report asks for
-    ``customer_key``/``product_key``, which saves a global sort otherwise.
+    Each fact row of the published star corresponds to one (line, customer
+    row, product row) match.  From a warehouse the published fact is joined
+    to its dimensions by surrogate key.  From raw tables the lines join the
+    dimension rows by source id, which gives the same rows; surrogate keys are
+    then numbered only when a report asks for ``customer_key`` or
+    ``product_key``, saving a global sort otherwise.
     """
-    s = cleaned(spark, source_dir, as_of)
+    if isinstance(source, Warehouse):
+        fact = source.read("gold", "fact_sales")
+        c_extra = [a for a in customer_attrs if a != "customer_key"]
+        p_extra = [a for a in product_attrs if a != "product_key"]
+        if c_extra:
+            dims = source.read("gold", "dim_customers").select(F.col("customer_key").alias("_ck"), *c_extra)
+            fact = fact.join(dims, fact["customer_key"] == dims["_ck"], "left").drop("_ck")
+        if p_extra:
+            dims = source.read("gold", "dim_products").select(F.col("product_key").alias("_pk"), *p_extra)
+            fact = fact.join(dims, fact["product_key"] == dims["_pk"], "left").drop("_pk")
+        return fact
+    s = cleaned(spark, source, as_of)
     cust = gold.customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
     prod = gold.product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"])
     if "customer_key" in customer_attrs:

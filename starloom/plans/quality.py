@@ -25,14 +25,13 @@ from starloom.operators.cleanse import repaired_amount, repaired_price
 from starloom.operators.graph import bipartite_components
 from starloom.operators.profile import column_profile, repeat_summary, union_all
 from starloom.plans import gold
-from starloom.plans.inputs import cleaned, cleaned_table, raw
+from starloom.plans.inputs import cleaned, cleaned_table, raw, raw_table
 from starloom.plans.silver import DEFAULT_AS_OF, SALES_DATES, clean_locations
-from starloom.sources.tables import read_table
 
 
 def duplicate_customer_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """CRM customer ids with several raw records, and how ambiguous the newest one is."""
-    cust = read_table(spark, source_dir, "crm_cust_info").where(F.col("cst_id").isNotNull())
+    cust = raw_table(spark, source_dir, "crm_cust_info").where(F.col("cst_id").isNotNull())
     distinct_rows = cust.groupBy(*cust.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_id = distinct_rows.groupBy("cst_id").agg(
         F.sum("_n").alias("records"),
@@ -169,7 +168,7 @@ def unmapped_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def country_values_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw country spelling with its cleaned value, rows and distinct cleaned customer ids."""
-    loc = read_table(spark, source_dir, "erp_loc_a101")
+    loc = raw_table(spark, source_dir, "erp_loc_a101")
     cleaned_loc = clean_locations(loc.select("cid", F.col("cntry"), F.col("cntry").alias("raw_value")))
     return cleaned_loc.groupBy("raw_value").agg(
         F.first("cntry").alias("cleaned"),
@@ -199,7 +198,7 @@ def measure_repair_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     Raw and cleaned values come from the same row in one projection, so no
     join is needed to pair them.
     """
-    r = read_table(spark, source_dir, "crm_sales_details")
+    r = raw_table(spark, source_dir, "crm_sales_details")
     a, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     pairs = r.select(
         F.year(int_to_date("sls_order_dt")).cast("int").alias("order_year"),
@@ -229,7 +228,7 @@ def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def future_birth_dates(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """ERP demographic rows whose birth date lies after the run date (blanked by the cleaning)."""
-    demo = read_table(spark, source_dir, "erp_cust_az12").where(F.col("bdate") > F.lit(as_of))
+    demo = raw_table(spark, source_dir, "erp_cust_az12").where(F.col("bdate") > F.lit(as_of))
     stripped = F.when(F.upper("cid").startswith("NAS"), F.expr("substring(cid, 4)")).otherwise(F.col("cid"))
     return demo.select("cid", stripped.alias("cleaned_cid"), "bdate")
 
@@ -248,7 +247,7 @@ def product_category_moves(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def impossible_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eight-digit date integers that name no calendar day, one row per line and column."""
-    r = read_table(spark, source_dir, "crm_sales_details")
+    r = raw_table(spark, source_dir, "crm_sales_details")
     cells = r.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
         F.explode(F.array(*[
@@ -266,7 +265,7 @@ def customer_identity_components(spark: SparkSession, source_dir: str) -> DataFr
     Every raw record with both an id and a number links the two (numbers
     compared in upper case without outer spaces).
     """
-    cust = read_table(spark, source_dir, "crm_cust_info")
+    cust = raw_table(spark, source_dir, "crm_cust_info")
     edges = cust.where(F.col("cst_id").isNotNull() & F.col("cst_key").isNotNull()).select(
         "cst_id", F.upper(F.trim("cst_key")).alias("number")
     )

@@ -11,6 +11,7 @@ day, per category), never over raw lines of a skewed key.
 from __future__ import annotations
 
 import datetime as _dt
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,10 +20,9 @@ from starloom.functions.dates import month_start, whole_years_between
 from starloom.functions.text import fold
 from starloom.operators.keys import number_rows, running_sum
 from starloom.operators.sketches import heavy_hitters
-from starloom.plans.inputs import cleaned, cleaned_table, customer_dimension_rows, enriched_fact, star
+from starloom.plans.inputs import cleaned, cleaned_table, customer_dimension_rows, enriched_fact, raw_table, star
 from starloom.plans.silver import DEFAULT_AS_OF
 from starloom.session import checkpoint_dir
-from starloom.sources.tables import read_table
 
 
 def cleaned_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -340,11 +340,15 @@ def pareto_customers(spark: SparkSession, source_dir: str, share: float = 0.8) -
     per = per.checkpoint(eager=True)
     total_revenue = per.agg(total("revenue")).first()[0]
     prefix = running_sum(per, [F.col("revenue").desc(), F.col("customer_id").asc()], "revenue", "_before")
-    target = F.lit(float(total_revenue) * share)
+    # Exact integer test of before < share * total, with share as a fraction p/q.
+    frac = Fraction(share).limit_denominator(1_000_000)
+    below = F.col("_before").cast("decimal(38,0)") * F.lit(frac.denominator) < F.lit(
+        int(total_revenue) * frac.numerator
+    ).cast("decimal(38,0)")
     out = prefix.agg(
         F.count(F.lit(1)).alias("customers"),
         total("revenue").alias("total_revenue"),
-        F.count(F.when(F.col("_before").cast("double") < target, 1)).alias("top_customers"),
+        F.count(F.when(below, 1)).alias("top_customers"),
     )
     return out.withColumn("top_share", ratio("top_customers", "customers"))
 
@@ -588,6 +592,6 @@ def guest_account_share(spark: SparkSession, source_dir: str, guest_id: int = 10
 
 def approx_top_products(spark: SparkSession, source_dir: str, min_share: float = 0.01) -> DataFrame:
     """Products on at least ``min_share`` of raw sales lines, from one bounded-memory pass."""
-    raw_sales = read_table(spark, source_dir, "crm_sales_details").where(F.col("sls_prd_key").isNotNull())
+    raw_sales = raw_table(spark, source_dir, "crm_sales_details").where(F.col("sls_prd_key").isNotNull())
     found = heavy_hitters(raw_sales.select(fold("sls_prd_key").alias("product_number")), "product_number", min_share)
     return found.select(F.col("key").alias("product_number"), F.col("estimate").alias("lines_estimate"))

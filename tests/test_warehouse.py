@@ -83,3 +83,16 @@ def test_load_bronze_outcomes(spark, odd_dir):
         assert r["data_lines"] == per_file[f]
         assert r["status"] == ("failed" if r["rejected"] > 10 else "loaded")
         assert r["loaded"] == (0 if r["status"] == "failed" else r["data_lines"] - r["rejected"])
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["revenue_by_country_year", "top_products_by_revenue", "customer_lifetime_value",
+     "product_margin", "crm_erp_gender_conflicts", "demographic_mix_by_country", "order_summary"],
+)
+def test_reports_over_published_tables_match_reports_from_raw(spark, small_dir, name):
+    from starloom.plans import reports
+
+    wh, _ = loads.refresh(spark, small_dir, tempfile.mkdtemp(prefix="starloom-wh-"))
+    fn = getattr(reports, name)
+    assert _rows(fn(spark, wh)) == _rows(fn(spark, small_dir))
