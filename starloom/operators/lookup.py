@@ -53,3 +53,54 @@ def lookup(
             raise DuplicateLookupKey(f"lookup key repeats in the right-hand table: {dup.first()[0]!r}")
     keyed_left = left if key_name in left.columns else left.withColumn(key_name, left_key)
     return keyed_left.join(keyed_right, key_name, "left")
+
+
+def hot_keys(df: DataFrame, key: Column, min_share: float = 0.01, sample_rows: int = 200_000, seed: int = 17) -> list:
+    """Keys that appear to hold at least ``min_share`` of ``df``'s rows, from a sample.
+
+    About ``sample_rows`` rows are sampled whatever the table size, and at
+    most ``1 / min_share`` keys come back.  The list only steers work between
+    two join paths; results never depend on which keys it contains.
+    """
+    n = df.count()
+    if n == 0:
+        return []
+    fraction = min(1.0, sample_rows / n)
+    keys = df.select(key.alias("_k"))
+    sampled = keys.sample(fraction=fraction, seed=seed) if fraction < 1.0 else keys
+    threshold = max(1.0, min_share * fraction * n)
+    counts = sampled.where(F.col("_k").isNotNull()).groupBy("_k").count().where(F.col("count") >= threshold)
+    rows = counts.orderBy(F.col("count").desc()).limit(int(1 / min_share)).collect()
+    return [r["_k"] for r in rows]
+
+
+def skew_aware_lookup(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: Column,
+    right_key: Column,
+    columns: Sequence[str],
+    key_name: str,
+    min_share: float = 0.01,
+    max_hot_rows: int = 100_000,
+) -> DataFrame:
+    """:func:`lookup` that splits off the left side's hot keys.
+
+    Lines of a hot key (say a shared guest account holding a third of all
+    sales) would all meet in one shuffle partition.  They are joined instead
+    against a broadcast of the right-hand rows of the hot keys only, whose
+    size is checked first; every other line takes the ordinary shuffle join.
+    The union holds exactly the rows of the plain left join.
+    """
+    keyed_left = left if key_name in left.columns else left.withColumn(key_name, left_key)
+    hot = hot_keys(keyed_left, F.col(key_name), min_share)
+    if not hot:
+        return lookup(keyed_left, right, F.col(key_name), right_key, columns, key_name=key_name)
+    keyed_right = right.select(right_key.alias(key_name), *[F.col(c) for c in columns])
+    right_hot = keyed_right.where(F.col(key_name).isin(hot))
+    if right_hot.limit(max_hot_rows + 1).count() > max_hot_rows:
+        return lookup(keyed_left, right, F.col(key_name), right_key, columns, key_name=key_name)
+    is_hot = F.coalesce(F.col(key_name).isin(hot), F.lit(False))
+    cold_part = keyed_left.where(~is_hot).join(keyed_right.where(~is_hot), key_name, "left")
+    hot_part = keyed_left.where(is_hot).join(F.broadcast(right_hot), key_name, "left")
+    return cold_part.unionByName(hot_part)

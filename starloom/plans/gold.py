@@ -19,7 +19,7 @@ from starloom.functions.text import fold
 from starloom.operators.cleanse import prefer_source
 from starloom.operators.history import current_versions
 from starloom.operators.keys import number_rows
-from starloom.operators.lookup import broadcast_if_small, lookup, project
+from starloom.operators.lookup import broadcast_if_small, lookup, project, skew_aware_lookup
 
 #: The category master has a few dozen rows; beyond this bound it is joined
 #: by shuffle instead of broadcast.
@@ -141,7 +141,8 @@ def fact_rows(
     join customers on ``customer_id = sls_cust_id`` and products on the folded
     product number; no line is dropped and k matches give k rows.  Reports pass
     the attributes they group on, so the published fact and every report share
-    one plan shape: two left lookups over the sales scan.
+    one plan shape: two left lookups over the sales scan, each splitting off
+    hot keys (the guest account, the best seller) to a broadcast join.
     """
     lines = project(sales, {
         "order_number": "sls_ord_num",
@@ -154,8 +155,12 @@ def fact_rows(
         "quantity": "sls_quantity",
         "sales_amount": "sls_sales",
     })
-    with_cust = lookup(lines, customers, F.col("_cust_id"), F.col("customer_id"), list(customer_attrs), key_name="_fact_cust")
-    joined = lookup(with_cust, products, fold("_prd_key"), fold("product_number"), list(product_attrs), key_name="_fact_prod")
+    with_cust = skew_aware_lookup(
+        lines, customers, F.col("_cust_id"), F.col("customer_id"), list(customer_attrs), key_name="_fact_cust"
+    )
+    joined = skew_aware_lookup(
+        with_cust, products, fold("_prd_key"), fold("product_number"), list(product_attrs), key_name="_fact_prod"
+    )
     return joined.drop("_fact_cust", "_fact_prod", "_cust_id", "_prd_key")
 
 

@@ -183,3 +183,18 @@ def test_lookup_can_require_unique_keys(spark):
     assert lookup(left, right, fold("k"), fold("k"), ["v"]).count() == 2
     with pytest.raises(DuplicateLookupKey):
         lookup(left, right, fold("k"), fold("k"), ["v"], require_unique=True)
+
+
+def test_skew_aware_lookup_equals_plain_left_join(spark):
+    from starloom.operators.lookup import skew_aware_lookup
+
+    # Built rows: key 1 holds a third of the left side, key 2 repeats on the right, NULL keys on both sides.
+    left = spark.createDataFrame([(1, i) for i in range(3000)] + [(i % 500 + 3, i) for i in range(6000)] + [(None, -1), (2, -2)],
+                                 "k long, v long")
+    right = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "n")] + [(i, f"x{i}") for i in range(3, 400)],
+                                  "k long, attr string")
+    plain = lookup(left, right, F.col("k"), F.col("k"), ["attr"], key_name="_j").drop("_j")
+    split = skew_aware_lookup(left, right, F.col("k"), F.col("k"), ["attr"], key_name="_j", min_share=0.05).drop("_j")
+    from tests.compare import normalise
+
+    assert normalise([tuple(r) for r in split.collect()]) == normalise([tuple(r) for r in plain.collect()])
