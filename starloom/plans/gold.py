@@ -134,6 +134,7 @@ def fact_rows(
     products: DataFrame,
     customer_attrs: Sequence[str] = ("customer_key",),
     product_attrs: Sequence[str] = ("product_key",),
+    split_hot_keys: bool = False,
 ) -> DataFrame:
     """Cleaned sales lines with the named dimension columns attached.
 
@@ -141,8 +142,10 @@ def fact_rows(
     join customers on ``customer_id = sls_cust_id`` and products on the folded
     product number; no line is dropped and k matches give k rows.  Reports pass
     the attributes they group on, so the published fact and every report share
-    one plan shape: two left lookups over the sales scan, each splitting off
-    hot keys (the guest account, the best seller) to a broadcast join.
+    one plan shape: two left lookups over the sales scan.  Skewed keys (the
+    guest account, the best seller) are split at runtime by adaptive
+    execution; with ``split_hot_keys`` they are also routed up front to a
+    size-checked broadcast join, which the published fact uses.
     """
     lines = project(sales, {
         "order_number": "sls_ord_num",
@@ -155,18 +158,15 @@ def fact_rows(
         "quantity": "sls_quantity",
         "sales_amount": "sls_sales",
     })
-    with_cust = skew_aware_lookup(
-        lines, customers, F.col("_cust_id"), F.col("customer_id"), list(customer_attrs), key_name="_fact_cust"
-    )
-    joined = skew_aware_lookup(
-        with_cust, products, fold("_prd_key"), fold("product_number"), list(product_attrs), key_name="_fact_prod"
-    )
+    join = skew_aware_lookup if split_hot_keys else lookup
+    with_cust = join(lines, customers, F.col("_cust_id"), F.col("customer_id"), list(customer_attrs), key_name="_fact_cust")
+    joined = join(with_cust, products, fold("_prd_key"), fold("product_number"), list(product_attrs), key_name="_fact_prod")
     return joined.drop("_fact_cust", "_fact_prod", "_cust_id", "_prd_key")
 
 
-def fact_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFrame:
+def fact_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame, split_hot_keys: bool = True) -> DataFrame:
     """The published sales fact: nine columns, surrogate keys in place of source ids."""
-    return fact_rows(sales, dim_c, dim_p).select(*FACT_COLUMNS)
+    return fact_rows(sales, dim_c, dim_p, split_hot_keys=split_hot_keys).select(*FACT_COLUMNS)
 
 
 class Star(NamedTuple):
