@@ -275,3 +275,28 @@ def customer_identity_components(spark: SparkSession, source_dir: str) -> DataFr
         F.countDistinct("cst_id").alias("ids"), F.countDistinct("number").alias("numbers")
     )
     return comp.join(sizes, "component").select("cst_id", "component", "ids", "numbers")
+
+
+def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost changes between consecutive versions of each product number.
+
+    Versions are grouped by cleaned product number (upper case, trailing
+    spaces ignored) and ordered by start date, version id, then the other
+    columns (NULL first).  One row per version whose cost differs from the
+    previous version's: the change in absolute terms and relative to the
+    previous cost (NULL when that was 0).
+    """
+    prod = cleaned_table(spark, source_dir, "crm_prd_info").where(F.col("prd_key").isNotNull())
+    ordered = ["prd_start_dt", "prd_id", "prd_cat", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
+    w = Window.partitionBy(fold("prd_key")).orderBy(*[F.col(c).asc_nulls_first() for c in ordered])
+    hist = prod.select(
+        fold("prd_key").alias("product_number"), "prd_id", "prd_start_dt", "prd_cost",
+        F.lag("prd_cost").over(w).alias("prev_cost"),
+        F.lag("prd_id").over(w).alias("prev_prd_id"),
+    )
+    changed = hist.where(F.col("prev_prd_id").isNotNull() & (F.col("prd_cost") != F.col("prev_cost")))
+    return changed.select(
+        "product_number", "prd_id", "prd_start_dt", "prev_cost", "prd_cost",
+        (F.col("prd_cost") - F.col("prev_cost")).alias("change"),
+        F.when(F.col("prev_cost") != 0, (F.col("prd_cost") - F.col("prev_cost")) / F.col("prev_cost")).alias("change_pct"),
+    )

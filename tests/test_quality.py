@@ -23,6 +23,7 @@ NAMES = [
     "future_birth_dates",
     "product_category_moves",
     "impossible_sales_dates",
+    "product_cost_changes",
 ]
 
 
