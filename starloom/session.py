@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs rely on: adaptive execution (runtime join selection,
 #: partition coalescing and skew-join splitting) and ANSI arithmetic, so an
@@ -25,11 +26,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _local_fallback(spark: SparkSession, setting: str) -> str:
+    """Folder standing in for an unset storage setting, for one-machine sessions only."""
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError(f"set {setting} to a folder that the driver and all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder and make it the context's default.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when that is unset
-    (a bare local session) does a folder under the warehouse stand in.
+    The cluster names it in ``spark.checkpoint.dir``.  Only a local master may
+    leave that unset; a folder under the warehouse then stands in.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -37,21 +46,35 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = warehouse_root(spark).rstrip("/") + "/_checkpoints"
+        configured = _local_fallback(spark, "spark.checkpoint.dir") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts lineage like ``checkpoint()``, but computes the last stage once, keeps
+    column pruning for later readers and survives lost executors.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Folder that holds the warehouse's versioned tables and audit log.
 
     ``starloom.warehouse.dir`` wins; otherwise a folder inside the session's
-    ``spark.sql.warehouse.dir``.
+    ``spark.sql.warehouse.dir``, which a cluster must set.
     """
     explicit = spark.conf.get("starloom.warehouse.dir", None)
     if explicit:
         return explicit.rstrip("/")
-    base = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+    base = spark.conf.get("spark.sql.warehouse.dir", "")
+    if not base or base.rstrip("/").endswith("/spark-warehouse") or base == "spark-warehouse":
+        base = _local_fallback(spark, "spark.sql.warehouse.dir")
     return base.rstrip("/") + "/starloom"
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starloom.operators.graph import bipartite_components
+from starloom.operators.graph import bipartite_components, connected_components
 from starloom.plans import quality
 
 
@@ -34,6 +34,18 @@ def test_components_match_union_find(spark):
     assert got == _union_find(edges)
 
 
+def test_long_chain_folds_up(spark):
+    edges = [(i, i + 1) for i in range(1000)]
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()
+    assert {r["node"]: r["component"] for r in found} == dict.fromkeys(range(1001), 0)
+
+
+def test_components_ignore_empty_null_and_self_links(spark):
+    odd = spark.createDataFrame([(5, 5), (None, 1), (2, None)], "a long, b long")
+    assert connected_components(odd, "a", "b").count() == 0
+    assert connected_components(odd.limit(0), "a", "b").count() == 0
+
+
 def test_identity_components_cover_every_linked_id(spark, odd_dir):
     out = quality.customer_identity_components(spark, odd_dir)
     rows = out.collect()
