@@ -6,11 +6,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.llm import mixing, packing, personal_data, sharding
+from starloom.llm import language, mixing, packing, personal_data, sharding, url_filter
+from starloom.llm.url_filter import Rule
 from starloom.sources.tables import read_table
 
 #: Longest training sequence, in tokens.
 SEQUENCE_TOKENS = 2048
+#: Hosts and paths with a known verdict.
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
 
 
 def vocabulary(name: str) -> str:
@@ -39,3 +48,13 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     path = vocabulary("word_bpe_49k.json")
     pieces = packing.token_pieces(documents, path, SEQUENCE_TOKENS, keep_ids=False)
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from two thirds of the labelled ones."""
+    return language.language_report(read_table(spark, source_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Verdict for every page's URL: by rule where one fits, else by the URL models."""
+    return url_filter.judge_urls(read_table(spark, source_dir, "pages"), URL_RULES)
