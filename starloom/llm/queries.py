@@ -6,7 +6,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.llm import language, mixing, packing, personal_data, sharding, url_filter
+from starloom.llm import (
+    language,
+    mixing,
+    packing,
+    personal_data,
+    sharding,
+    url_filter,
+    vector_duplicates,
+    vector_search,
+)
 from starloom.llm.url_filter import Rule
 from starloom.sources.tables import read_table
 
@@ -58,3 +67,14 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Verdict for every page's URL: by rule where one fits, else by the URL models."""
     return url_filter.judge_urls(read_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best matches among all vectors for every vector whose id is divisible by 100."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    return vector_search.top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, 10)
+
+
+def vector_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and components of all vectors with a cosine of at least 0.95."""
+    return vector_duplicates.near_duplicate_vectors(read_table(spark, source_dir, "embeddings"))
