@@ -12,6 +12,7 @@ from starloom.llm import (
     packing,
     personal_data,
     sharding,
+    shingle_join,
     url_filter,
     vector_duplicates,
     vector_search,
@@ -78,3 +79,8 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and components of all vectors with a cosine of at least 0.95."""
     return vector_duplicates.near_duplicate_vectors(read_table(spark, source_dir, "embeddings"))
+
+
+def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Components of documents that share at least 85% of their four-word shingles."""
+    return shingle_join.similar_documents(read_table(spark, source_dir, "documents"), words=4, percent=85)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.vectors import blocks, matrices, usable
+from starloom.llm.vectors import blocks, matrices, smallest_reachable, usable
 from starloom.operators.graph import connected_components
 from starloom.session import stored
 
@@ -48,19 +48,6 @@ def _links(a: np.ndarray, b: np.ndarray, least: float) -> Iterator[tuple[np.ndar
             yield x[true], y[true]
 
 
-def _labels(size: int, pairs: list[tuple[np.ndarray, np.ndarray]], ids: np.ndarray) -> np.ndarray:
-    """Smallest id reachable from every position through ``pairs``."""
-    label = ids.copy()
-    while True:
-        before = label.copy()
-        for x, y in pairs:
-            least = np.minimum(label[x], label[y])
-            np.minimum.at(label, x, least)
-            np.minimum.at(label, y, least)
-        if (before == label).all():
-            return label
-
-
 def near_duplicate_vectors(
     vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", least: float = 0.95, tile: int = 2048
 ) -> DataFrame:
@@ -111,7 +98,7 @@ def near_duplicate_vectors(
                         pairs.append((x, y + len(a)))
                     if same:  # both halves hold the same vectors
                         pairs.append((np.arange(len(a)), np.arange(len(a)) + len(a)))
-                    label, linked = _labels(len(ids), pairs, ids), links > 0
+                    label, linked = smallest_reachable(ids, pairs), links > 0
                     out = [np.concatenate(x) for x in zip(out, (ids[linked], label[linked], links[linked].astype(np.int64)))]
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in out], ["first", "label", "links"])
 

@@ -1,4 +1,4 @@
-"""Blocks of vectors as matrices, for work on many vectors at a time inside Spark tasks."""
+"""Helpers for work on many vectors or sets at a time inside Spark tasks."""
 
 from __future__ import annotations
 
@@ -41,3 +41,16 @@ def matrices(rows: pa.StructArray, vector: str, kind: type) -> dict[int, tuple[n
         at = np.flatnonzero(lengths == n)
         out[int(n)] = (at, flat[begins[at][:, None] + np.arange(n)].astype(kind))
     return out
+
+
+def smallest_reachable(ids: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For every position, the smallest id reachable through pairs of positions."""
+    label = ids.copy()
+    while True:
+        before = label.copy()
+        for x, y in pairs:
+            least = np.minimum(label[x], label[y])
+            np.minimum.at(label, x, least)
+            np.minimum.at(label, y, least)
+        if (before == label).all():
+            return label
