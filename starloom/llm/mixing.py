@@ -147,6 +147,7 @@ def word_count(text: Column) -> Column:
 
 
 def mixture_report(documents: DataFrame) -> DataFrame:
-    """Mix all documents by words: what each source gives and what the mix takes of every document."""
+    """Mix all documents by words, in the order of their first use; documents not taken come last."""
     sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    mixed = mix_sources(sized).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
