@@ -108,7 +108,17 @@ def _runs(batches: Iterator[pa.RecordBatch], tokens: str) -> Iterator[list[dict]
         yield run
 
 
-def _neighbour_links(sets: DataFrame, order: int, percent: int) -> DataFrame:
+def _sorted_tasks(sets: DataFrame, by: list[str], count: int) -> DataFrame:
+    """Sort ``count`` sets across tasks that hold at least some 16 full runs each.
+
+    Joining neighbouring sorted partitions keeps runs full however many shuffle
+    partitions the session uses.
+    """
+    ordered = sets.repartitionByRange(*by).sortWithinPartitions(*by)
+    return ordered.coalesce(max(1, count // (16 * _RUN_SETS)))
+
+
+def _neighbour_links(sets: DataFrame, count: int, order: int, percent: int) -> DataFrame:
     """Links between sets that lie in one run of a similarity order."""
     keys = [F.get("keys", F.lit(order * _KEYS + i)) for i in range(_KEYS)]
 
@@ -129,14 +139,15 @@ def _neighbour_links(sets: DataFrame, order: int, percent: int) -> DataFrame:
     columns = [k.alias(f"k{i}") for i, k in enumerate(keys)]
     ranged = sets.select("id", "tokens", *columns)
     by = [f"k{i}" for i in range(_KEYS)] + ["id"]
-    return ranged.repartitionByRange(*by).sortWithinPartitions(*by).mapInArrow(link, "u long, v long")
+    return _sorted_tasks(ranged, by, count).mapInArrow(link, "u long, v long")
 
 
 def _open_sets(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Sets that may still link to another component, with the shingles to look them up by.
 
     Only shingles found in two components matter.  ``probe`` holds the rarest of
-    them: a partner shares at least one, as it misses too few for all.
+    them: a partner shares at least one, as it misses too few for all.  Of two
+    partners, the one that is not longer has a shared one among its ``near`` ones.
     """
     own = sets.join(components, "id", "left").select(
         "id", "tokens", F.col("keys").alias("keys"), F.coalesce("component", "id").alias("component"),
@@ -148,8 +159,13 @@ def _open_sets(sets: DataFrame, components: DataFrame, percent: int) -> DataFram
     ).where("a < b").select("t", "n")
     found = spread.join(shared, "t").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "t"))).alias("shared"))
     least = F.expr(f"cast((size(tokens) * {percent}L + 99) div 100 as int)")
-    rest = own.join(found, "id").where(F.size("shared") >= least)
-    probe = F.transform(F.slice("shared", F.lit(1), F.size("shared") - least + 1), lambda s: s["t"])
+    # A partner that is not shorter must share even more: 2p / (1 + p) of this set.
+    more = F.expr(f"cast((size(tokens) * {2 * percent}L + {99 + percent}) div {100 + percent} as int)")
+    rest = own.join(found, "id").where(F.size("shared") >= least).withColumn("near", F.size("shared") - more)
+    probe = F.transform(
+        F.slice("shared", F.lit(1), F.size("shared") - least + 1),
+        lambda s, i: F.struct(s["t"].alias("t"), (i <= F.col("near")).alias("near")),
+    )
     return rest.select("id", "tokens", "keys", "component", "members", probe.alias("probe"))
 
 
@@ -158,32 +174,40 @@ def _matrix_links(sets: DataFrame, percent: int) -> DataFrame:
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches, "tokens"):
             top = max((r["members"], r["component"]) for r in run)
+            near = sorted({p["t"] for r in run for p in r["probe"] if p["near"]})
+            whole = top[0] > 1 and all(r["component"] == top[1] for r in run)
             yield pa.RecordBatch.from_pylist([{
-                "group": run[0]["id"], "members": top[0], "component": top[1],
-                "probe": np.unique(np.concatenate([r["probe"] for r in run])).tolist(),
+                "group": run[0]["id"], "block": f"{'c' if whole else 'g'}{top[1] if whole else run[0]['id']}", "members": top[0], "component": top[1],
+                "near": near, "far": sorted({p["t"] for r in run for p in r["probe"]}.difference(near)),
                 "union": np.unique(np.concatenate([r["tokens"] for r in run])).tolist(),
                 "sets": [{"id": r["id"], "component": r["component"], "tokens": r["tokens"].tolist()} for r in run],
             }], schema)
 
     longs = pa.list_(pa.int64())
     one = pa.struct([("id", pa.int64()), ("component", pa.int64()), ("tokens", longs)])
-    schema = pa.schema([("group", pa.int64()), ("members", pa.int64()), ("component", pa.int64()), ("probe", longs), ("union", longs), ("sets", pa.list_(one))])
+    schema = pa.schema([("group", pa.int64()), ("block", pa.string()), ("members", pa.int64()), ("component", pa.int64()), ("near", longs), ("far", longs), ("union", longs), ("sets", pa.list_(one))])
     # Members of one large component lie together; single sets lie by similarity.
     ordered = sets.select(
         "*", F.when(F.col("members") > 1, F.col("component")).otherwise(-1).alias("k"),
         F.get("keys", F.lit(0)).alias("k0"), F.get("keys", F.lit(1)).alias("k1"),
     )
     by = ["k", "k0", "k1", "id"]
-    groups = stored(ordered.repartitionByRange(*by).sortWithinPartitions(*by).select(
+    groups = stored(_sorted_tasks(ordered, by, sets.count()).select(
         "id", "component", "members", "probe", "tokens"
     ).mapInArrow(
-        group, "group long, members long, component long, probe array<long>, union array<long>, "
+        group, "group long, block string, members long, component long, near array<long>, far array<long>, union array<long>, "
         "sets array<struct<id:long,component:long,tokens:array<long>>>"
     ))
-    # Of two components, the smaller one asks.
-    matrix = groups.select("group", F.struct("members", "component").alias("top"), F.explode("probe").alias("t"))
-    asking = sets.select("id", F.struct("members", "component").alias("own"), F.explode("probe").alias("t"))
-    candidates = asking.join(matrix, "t").where("own < top").select("id", "group").distinct()
+    # Of two components, the smaller one asks.  All groups of one component answer as one
+    # block first, so a large component costs one row per shingle, not one per group.
+    top = F.struct("members", "component").alias("top")
+    matrix = groups.select("block", top, F.explode("near").alias("t"), F.lit(True).alias("in_near")).union(
+        groups.select("block", top, F.explode("far").alias("t"), F.lit(False).alias("in_near"))
+    ).distinct()
+    asking = sets.select("id", F.struct("members", "component").alias("own"), F.explode("probe").alias("p"))
+    asking = asking.select("id", "own", "p.t", "p.near")
+    qualified = asking.join(matrix, "t").where("own < top and (near or in_near)").select("id", "block").distinct()
+    candidates = qualified.join(groups.select("block", "group"), "block").select("id", "group")
     held = candidates.join(sets.select("id", "component", "tokens"), "id").join(groups.select("group", "union", "sets"), "group")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,9 +264,10 @@ def similar_documents(
     chosen = documents.join(likely, F.col(key) == F.col("id"), "left_semi")
     sets = stored(_full_sets(chosen, key, text, words))
     # 3. Neighbours in similarity orders, then the matrix between what they leave apart.
-    near = _neighbour_links(sets, 0, percent)
+    count = sets.count()
+    near = _neighbour_links(sets, count, 0, percent)
     for order in range(1, _ORDERS):
-        near = near.union(_neighbour_links(sets, order, percent))
+        near = near.union(_neighbour_links(sets, count, order, percent))
     near = stored(near)
     labels = connected_components(near, "u", "v").select(F.col("node").alias("id"), "component")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
