@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from starloom.operators.keys import number_rows
 from starloom.session import stored
 
-#: Entries kept in a worker's memory of encoded words before it starts afresh.
-MEMO_WORDS = 600_000
+#: Encoded words that a worker remembers, at most twice over; the longest unused go first.
+MEMO_WORDS = 700_000
 _LONGEST_WORD = 64
 _STEM = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -39,6 +39,7 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self._older: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_file(path)
 
     def _encode(self, word: str) -> bytes:
@@ -46,6 +47,10 @@ class WordEncoder(dict):
         return b"".join(i.to_bytes(4, "little") for i in ids)
 
     def __missing__(self, word: str) -> bytes:
+        known = self._older.get(word)
+        if known is not None:
+            self[word] = known
+            return known
         parts = _STEM.fullmatch(word) if len(word) <= _LONGEST_WORD else None
         if parts is None:
             found = self._encode(word)
@@ -59,6 +64,7 @@ class WordEncoder(dict):
 
     def ids(self, text: str) -> bytes:
         if len(self) > MEMO_WORDS:
+            self._older = dict(self)
             self.clear()
         plain = text.replace("\n", " ").replace("\t", " ").replace("\r", " ")
         return b"".join(map(self.__getitem__, plain.split(" ")))
