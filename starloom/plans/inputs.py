@@ -44,26 +44,39 @@ def cleaned(
     unknown: str = UNKNOWN_AS_WRITTEN,
 ) -> dict[str, DataFrame]:
     """The six cleaned tables (published ones when reading a warehouse with the default label)."""
-    if isinstance(source, Warehouse) and unknown == UNKNOWN_AS_WRITTEN:
-        return {name: source.read("silver", name) for name in silver_plans.SILVER_TABLES}
-    return silver_plans.clean_all(raw(spark, source), as_of=as_of, unknown=unknown)
+    return {name: cleaned_table(spark, source, name, as_of, unknown) for name in silver_plans.SILVER_TABLES}
 
 
-def cleaned_table(spark: SparkSession, source: Source, name: str, as_of: _dt.date = silver_plans.DEFAULT_AS_OF):
-    """One cleaned table, reading only its own raw table."""
-    if isinstance(source, Warehouse):
+def cleaned_table(
+    spark: SparkSession,
+    source: Source,
+    name: str,
+    as_of: _dt.date = silver_plans.DEFAULT_AS_OF,
+    unknown: str = UNKNOWN_AS_WRITTEN,
+) -> DataFrame:
+    """One cleaned table, reading only its own raw table (or the published one)."""
+    if isinstance(source, Warehouse) and unknown == UNKNOWN_AS_WRITTEN:
         return source.read("silver", name)
-    r = read_table(spark, source, name)
+    r = raw_table(spark, source, name)
     return {
-        "crm_cust_info": lambda: silver_plans.clean_customers(r),
-        "crm_prd_info": lambda: silver_plans.clean_products(r),
+        "crm_cust_info": lambda: silver_plans.clean_customers(r, unknown=unknown),
+        "crm_prd_info": lambda: silver_plans.clean_products(r, unknown=unknown),
         "crm_sales_details": lambda: silver_plans.clean_sales(r),
         "erp_cust_az12": lambda: silver_plans.clean_demographics(r, as_of),
-        "erp_loc_a101": lambda: silver_plans.clean_locations(r),
+        "erp_loc_a101": lambda: silver_plans.clean_locations(r, unknown=unknown),
         "erp_px_cat_g1v2": lambda: silver_plans.clean_categories(r),
     }[name]()
 
 
+CUSTOMER_TABLES = ("crm_cust_info", "erp_cust_az12", "erp_loc_a101")
+PRODUCT_TABLES = ("crm_prd_info", "erp_px_cat_g1v2")
+
+
+def _tables(spark: SparkSession, source: Source, names: Sequence[str], *options) -> list[DataFrame]:
+    """Only the named cleaned tables, so a caller opens no others."""
+    return [cleaned_table(spark, source, name, *options) for name in names]
+
+
 def star(spark: SparkSession, source: Source, as_of: _dt.date = silver_plans.DEFAULT_AS_OF, unknown: str = UNKNOWN_AS_WRITTEN) -> gold.Star:
     """Published star schema (numbered dimensions and fact)."""
     if isinstance(source, Warehouse) and unknown == UNKNOWN_AS_WRITTEN:
@@ -75,16 +88,30 @@ def customer_dimension_rows(spark: SparkSession, source: Source, as_of: _dt.date
     """Customer dimension rows without the surrogate key."""
     if isinstance(source, Warehouse):
         return source.read("gold", "dim_customers").drop("customer_key")
-    s = cleaned(spark, source, as_of)
-    return gold.customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    return gold.customer_rows(*_tables(spark, source, CUSTOMER_TABLES, as_of))
 
 
 def product_dimension_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Product dimension rows without the surrogate key."""
     if isinstance(source, Warehouse):
         return source.read("gold", "dim_products").drop("product_key")
-    s = cleaned(spark, source)
-    return gold.product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    return gold.product_rows(*_tables(spark, source, PRODUCT_TABLES))
+
+
+def customer_dimension(
+    spark: SparkSession, source: Source, as_of: _dt.date = silver_plans.DEFAULT_AS_OF, unknown: str = UNKNOWN_AS_WRITTEN
+) -> DataFrame:
+    """Customer dimension with surrogate keys, from the three customer tables alone."""
+    if isinstance(source, Warehouse) and unknown == UNKNOWN_AS_WRITTEN:
+        return source.read("gold", "dim_customers")
+    return gold.dim_customers(*_tables(spark, source, CUSTOMER_TABLES, as_of, unknown))
+
+
+def product_dimension(spark: SparkSession, source: Source) -> DataFrame:
+    """Product dimension with surrogate keys, from products and categories alone."""
+    if isinstance(source, Warehouse):
+        return source.read("gold", "dim_products")
+    return gold.dim_products(*_tables(spark, source, PRODUCT_TABLES))
 
 
 def enriched_fact(
@@ -114,11 +141,10 @@ def enriched_fact(
             dims = source.read("gold", "dim_products").select(F.col("product_key").alias("_pk"), *p_extra)
             fact = fact.join(dims, fact["product_key"] == dims["_pk"], "left").drop("_pk")
         return fact
-    s = cleaned(spark, source, as_of)
-    cust = gold.customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    prod = gold.product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    cust = customer_dimension_rows(spark, source, as_of)
+    prod = product_dimension_rows(spark, source)
     if "customer_key" in customer_attrs:
         cust = gold.number_rows(cust, gold.customer_order(), "customer_key")
     if "product_key" in product_attrs:
         prod = gold.number_rows(prod, gold.product_order(), "product_key")
-    return gold.fact_rows(s["crm_sales_details"], cust, prod, customer_attrs, product_attrs)
+    return gold.fact_rows(cleaned_table(spark, source, "crm_sales_details"), cust, prod, customer_attrs, product_attrs)

@@ -11,8 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.codes import UNKNOWN
-from starloom.plans import gold
-from starloom.plans.inputs import cleaned, cleaned_table, star
+from starloom.plans.inputs import cleaned_table, customer_dimension, product_dimension, star
 from starloom.plans.silver import DEFAULT_AS_OF
 
 
@@ -48,7 +47,7 @@ def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Customer dimension with surrogate keys."""
-    return star(spark, source_dir, as_of).dim_customers
+    return customer_dimension(spark, source_dir, as_of)
 
 
 def dim_customers_gender_fallback(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -57,14 +56,12 @@ def dim_customers_gender_fallback(spark: SparkSession, source_dir: str, as_of: _
     With 'Unavailable' everywhere, a customer whose CRM gender is unknown takes
     the ERP gender, which is what the source's gold view intends.
     """
-    s = cleaned(spark, source_dir, as_of, unknown=UNKNOWN)
-    return gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    return customer_dimension(spark, source_dir, as_of, UNKNOWN)
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension with surrogate keys."""
-    s = cleaned(spark, source_dir)
-    return gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    return product_dimension(spark, source_dir)
 
 
 def fact_sales(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:

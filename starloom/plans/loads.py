@@ -7,6 +7,8 @@ rows, and publishes a layer only after all of its tables are written.
 from __future__ import annotations
 
 import datetime as _dt
+from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +16,12 @@ from pyspark.sql import types as T
 
 from starloom.plans import gold
 from starloom.plans import silver as silver_plans
+from starloom.plans.inputs import Source, cleaned_table, customer_dimension, product_dimension, raw_table
 from starloom.plans.warehouse import Warehouse, Written, new_run_id
 from starloom.schemas import FEEDS
 from starloom.session import warehouse_root
 from starloom.sources.csv import read_extracts
-from starloom.sources.feeds import feed_lines_of, judge_lines, rejected_lines
+from starloom.sources.feeds import feed_lines_of, file_kind, judge_lines, rejected_lines
 from starloom.sources.tables import read_table
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
@@ -45,12 +48,16 @@ def _clean(name: str, raw: DataFrame, as_of: _dt.date, loaded_at: _dt.datetime)
 
 def write_silver(
     wh: Warehouse,
-    source_dir: str,
+    source: Source,
     run_id: str,
     as_of: _dt.date = silver_plans.DEFAULT_AS_OF,
     tables: tuple[str, ...] = silver_plans.SILVER_TABLES,
 ) -> dict[str, Written]:
-    """Write the cleaned tables of ``run_id`` that are not written yet; return all written ones."""
+    """Write the cleaned tables of ``run_id`` that are not written yet; return all written ones.
+
+    ``source`` is a folder of raw tables or a warehouse, ``wh`` itself included,
+    whose published raw tables are then cleaned.
+    """
     done = wh.completed(run_id, "silver")
     loaded_at = _run_started(run_id)
     for name in tables:
@@ -58,7 +65,7 @@ def write_silver(
             continue
 
         def build(counted, name=name):
-            return _clean(name, counted(read_table(wh.spark, source_dir, name)), as_of, loaded_at)
+            return _clean(name, counted(raw_table(wh.spark, source, name)), as_of, loaded_at)
 
         done[name] = wh.write(run_id, "silver", name, build)
     return done
@@ -97,19 +104,20 @@ def write_gold(wh: Warehouse, run_id: str, silver: dict[str, Written]) -> dict[s
 
 def refresh(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     root: str | None = None,
     run_id: str | None = None,
     as_of: _dt.date = silver_plans.DEFAULT_AS_OF,
 ) -> tuple[Warehouse, str]:
     """Run (or resume) a full warehouse refresh: cleaned layer, then star schema.
 
+    ``source`` is a folder of raw tables or a warehouse with a loaded raw layer.
     Each layer is published after all its tables are written.  Passing the
     id of an interrupted run resumes it: tables already written are reused.
     """
     wh = Warehouse(spark, root)
     run_id = run_id or new_run_id()
-    silver = write_silver(wh, source_dir, run_id, as_of)
+    silver = write_silver(wh, source, run_id, as_of)
     wh.publish(run_id, "silver", silver)
     gold_written = write_gold(wh, run_id, silver)
     wh.publish(run_id, "gold", gold_written)
@@ -130,6 +138,36 @@ def scratch_root(spark: SparkSession) -> str:
 
 # -- registered jobs --------------------------------------------------------
 
+def published_customers(spark: SparkSession, source_dir: str, as_of: _dt.date = silver_plans.DEFAULT_AS_OF) -> DataFrame:
+    """Write the customer dimension from the customer tables, publish it and return it."""
+    wh, run_id = Warehouse(spark, scratch_root(spark)), new_run_id()
+    written = wh.write(run_id, "gold", "dim_customers", lambda counted: customer_dimension(spark, source_dir, as_of))
+    wh.publish(run_id, "gold", {"dim_customers": written})
+    return wh.read("gold", "dim_customers")
+
+
+def published_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the product dimension from products and categories, publish it and return it."""
+    wh, run_id = Warehouse(spark, scratch_root(spark)), new_run_id()
+    written = wh.write(run_id, "gold", "dim_products", lambda counted: product_dimension(spark, source_dir))
+    wh.publish(run_id, "gold", {"dim_products": written})
+    return wh.read("gold", "dim_products")
+
+
+def published_sales(spark: SparkSession, source_dir: str, as_of: _dt.date = silver_plans.DEFAULT_AS_OF) -> DataFrame:
+    """Write both dimensions and the fact that refers to them, publish them together and return the fact."""
+    wh, run_id = Warehouse(spark, scratch_root(spark)), new_run_id()
+    dims = {
+        "dim_customers": wh.write(run_id, "gold", "dim_customers", lambda counted: customer_dimension(spark, source_dir, as_of)),
+        "dim_products": wh.write(run_id, "gold", "dim_products", lambda counted: product_dimension(spark, source_dir)),
+    }
+    customers, products = (wh.read_path(w.path) for w in dims.values())
+    sales = cleaned_table(spark, source_dir, "crm_sales_details")
+    fact = wh.write(run_id, "gold", "fact_sales", lambda counted: gold.fact_sales(sales, customers, products))
+    wh.publish(run_id, "gold", {**dims, "fact_sales": fact})
+    return wh.read("gold", "fact_sales")
+
+
 def load_silver(spark: SparkSession, source_dir: str, as_of: _dt.date = silver_plans.DEFAULT_AS_OF) -> DataFrame:
     """Rebuild the six cleaned tables in one run; report rows read and written per table."""
     wh = Warehouse(spark, scratch_root(spark))
@@ -186,11 +224,14 @@ def delivery_outcomes(lines: DataFrame, max_rejects: int = 10) -> DataFrame:
             "source_file", F.lit(feed.kind).alias("feed"), "reason"
         )
         judged = part if judged is None else judged.unionByName(part)
-    per_file = judged.groupBy("source_file", "feed").agg(
+    counted = judged.groupBy(F.col("source_file").alias("_file")).agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
         F.count("reason").alias("rejected"),
     )
+    # A file that holds only its header has no data line but still has an outcome.
+    files = lines.select("source_file", file_kind(F.col("source_file")).alias("feed")).where("feed is not null").distinct()
+    per_file = files.join(counted, F.col("source_file") == F.col("_file"), "left").na.fill(0, ["data_lines", "accepted", "rejected"])
     failed = F.col("rejected") > max_rejects
     return per_file.select(
         "source_file", "feed", "data_lines",
@@ -234,13 +275,15 @@ def load_bronze_files(
     """Load the six CSV extracts below ``source_root`` into published raw tables.
 
     A feed with more than ``max_rejects`` rejected lines is not loaded: its
-    write fails with the count in the audit log, nothing of the layer is
-    published, and the previous raw tables stay readable.
+    write fails with the count in the audit log and its previous raw table stays
+    published; the other feeds load.  All rejected lines are kept, with their
+    reason, in the raw table ``feed_rejects``.
     """
     wh = Warehouse(spark, root)
     run_id = run_id or new_run_id()
     written = wh.completed(run_id, "bronze")
-    for table, (rows, rejects) in read_extracts(spark, source_root).items():
+    extracts = read_extracts(spark, source_root)
+    for table, (rows, rejects) in extracts.items():
         if table in written:
             continue
         bad = rejects.count()
@@ -249,8 +292,13 @@ def load_bronze_files(
             def refuse(counted, table=table, bad=bad):
                 raise ValueError(f"{table}: {bad} rejected lines exceed the limit of {max_rejects}")
 
-            wh.write(run_id, "bronze", table, refuse)
+            with suppress(ValueError):
+                wh.write(run_id, "bronze", table, refuse)
+            continue
         written[table] = wh.write(run_id, "bronze", table, lambda counted, rows=rows: counted(rows).drop("source_file"))
+    if "feed_rejects" not in written:
+        every = [r.select("source_file", F.lit(None).cast("long").alias("line_no"), "line", "reason") for _, r in extracts.values()]
+        written["feed_rejects"] = wh.write(run_id, "bronze", "feed_rejects", lambda counted: reduce(DataFrame.unionByName, every))
     wh.publish(run_id, "bronze", written)
     return wh, run_id
 
@@ -268,6 +316,9 @@ __all__ = [
     "load_bronze",
     "load_bronze_files",
     "load_silver",
+    "published_customers",
+    "published_products",
+    "published_sales",
     "refresh",
     "refresh_gold",
     "run_audit",

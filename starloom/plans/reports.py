@@ -19,8 +19,15 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_start, whole_years_between
 from starloom.functions.text import fold
 from starloom.operators.keys import number_rows, running_sum
-from starloom.operators.sketches import heavy_hitters
-from starloom.plans.inputs import cleaned, cleaned_table, customer_dimension_rows, enriched_fact, raw_table, star
+from starloom.plans.inputs import (
+    cleaned,
+    cleaned_table,
+    customer_dimension,
+    customer_dimension_rows,
+    enriched_fact,
+    product_dimension,
+    raw_table,
+)
 from starloom.plans.silver import DEFAULT_AS_OF
 from starloom.session import checkpoint_dir
 
@@ -264,18 +271,18 @@ def product_margin(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customers_without_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension rows whose customer id appears on no cleaned sales line."""
-    st = star(spark, source_dir)
+    customers = customer_dimension(spark, source_dir)
     buyers = cleaned_sales(spark, source_dir).select(F.col("sls_cust_id").alias("customer_id")).distinct()
-    return st.dim_customers.join(buyers, "customer_id", "left_anti").select(
+    return customers.join(buyers, "customer_id", "left_anti").select(
         "customer_key", "customer_id", "customer_number", "country", "create_date"
     )
 
 
 def products_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current products whose folded number appears on no cleaned sales line."""
-    st = star(spark, source_dir)
+    products = product_dimension(spark, source_dir)
     sold = cleaned_sales(spark, source_dir).select(fold("sls_prd_key").alias("_k")).distinct()
-    dim = st.dim_products.withColumn("_k", fold("product_number"))
+    dim = products.withColumn("_k", fold("product_number"))
     return dim.join(sold, "_k", "left_anti").select(
         "product_key", "product_number", "product_name", "category", "product_startdate"
     )
@@ -591,7 +598,18 @@ def guest_account_share(spark: SparkSession, source_dir: str, guest_id: int = 10
 
 
 def approx_top_products(spark: SparkSession, source_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Products on at least ``min_share`` of raw sales lines, from one bounded-memory pass."""
+    """Products on at least ``min_share`` of raw sales lines, from one bounded-memory pass.
+
+    At most ``1 / min_share`` products can reach the share; ten times as many
+    are reported by the sketch and ten times those tracked, which keeps the
+    estimates' error well below a tenth of ``min_share``.
+    """
     raw_sales = raw_table(spark, source_dir, "crm_sales_details").where(F.col("sls_prd_key").isNotNull())
-    found = heavy_hitters(raw_sales.select(fold("sls_prd_key").alias("product_number")), "product_number", min_share)
-    return found.select(F.col("key").alias("product_number"), F.col("estimate").alias("lines_estimate"))
+    results = int(10 / min_share)
+    found = raw_sales.select(fold("sls_prd_key").alias("product")).agg(
+        F.count(F.lit(1)).alias("lines"), F.expr(f"approx_top_k(product, {results}, {10 * results})").alias("top")
+    )
+    items = found.select("lines", F.explode("top").alias("t"))
+    return items.where(F.col("t.count") >= F.col("lines") * (0.75 * min_share)).select(
+        F.col("t.item").alias("product_number"), F.col("t.count").cast("double").alias("lines_estimate")
+    )

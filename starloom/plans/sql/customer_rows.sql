@@ -1,8 +1,8 @@
 -- uses: silver_customers, silver_demographics, silver_locations
-SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
-       c.cst_lastname AS last_name, l.cntry AS country,
-       CASE WHEN c.cst_gndr != 'Unavailable' THEN c.cst_gndr ELSE coalesce(d.gen, 'Unavailable') END AS gender,
-       c.cst_marital_status AS marital_status, d.bdate AS birth_date, c.cst_create_date AS create_date
-FROM silver_customers c
-LEFT JOIN silver_demographics d ON upper(rtrim(d.cid)) = upper(rtrim(c.cst_key))
-LEFT JOIN silver_locations l ON upper(rtrim(l.cid)) = upper(rtrim(c.cst_key))
+WITH born AS (SELECT upper(rtrim(cid)) AS number, bdate, gen FROM silver_demographics),
+     lives AS (SELECT upper(rtrim(cid)) AS number, cntry FROM silver_locations),
+     known AS (SELECT *, upper(rtrim(cst_key)) AS number FROM silver_customers)
+SELECT cst_id AS customer_id, cst_key AS customer_number, cst_firstname AS first_name, cst_lastname AS last_name,
+       cntry AS country, coalesce(nullif(cst_gndr, 'Unavailable'), gen, 'Unavailable') AS gender,
+       cst_marital_status AS marital_status, bdate AS birth_date, cst_create_date AS create_date
+FROM known LEFT JOIN born USING (number) LEFT JOIN lives USING (number)

@@ -1,14 +1,13 @@
+WITH lines AS (
+    SELECT *, sls_quantity * abs(sls_price) AS worth,
+           list_transform([sls_order_dt, sls_ship_dt, sls_due_dt], lambda n:
+               if(regexp_full_match(n::VARCHAR, '[0-9]{8}'), try_strptime(n::VARCHAR, '%Y%m%d')::DATE, NULL)) AS days
+    FROM crm_sales_details
+)
 SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-       CASE WHEN sls_order_dt BETWEEN 10000000 AND 99999999
-            THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_order_dt,
-       CASE WHEN sls_ship_dt BETWEEN 10000000 AND 99999999
-            THEN CAST(try_strptime(CAST(sls_ship_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_ship_dt,
-       CASE WHEN sls_due_dt BETWEEN 10000000 AND 99999999
-            THEN CAST(try_strptime(CAST(sls_due_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_due_dt,
-       CASE WHEN sls_sales <= 0 OR sls_sales != sls_quantity * abs(sls_price) OR sls_sales IS NULL
-            THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales,
+       days[1] AS sls_order_dt, days[2] AS sls_ship_dt, days[3] AS sls_due_dt,
+       if(sls_sales > 0 AND sls_sales = coalesce(worth, sls_sales), sls_sales, worth) AS sls_sales,
        sls_quantity,
-       CASE WHEN sls_price IS NULL OR sls_price <= 0
-            THEN CAST(sls_sales // nullif(sls_quantity, 0) AS INTEGER) ELSE sls_price END AS sls_price,
+       if(sls_price > 0, sls_price, (sls_sales // nullif(sls_quantity, 0))::INTEGER) AS sls_price,
        CAST(NULL AS TIMESTAMP) AS dwh_create_date
-FROM crm_sales_details
+FROM lines

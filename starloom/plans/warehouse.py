@@ -143,7 +143,7 @@ class Warehouse:
             if rows_read is None and inputs:
                 rows_read = sum(src.count() for src in inputs)
         except Exception as exc:
-            self.record(run_id, layer, table, None, None, None, "failed", f"{type(exc).__name__}: {exc}"[:2000],
+            self.record(run_id, layer, table, None, None, None, "failed", f"{type(exc).__name__}: {exc}",
                         started, time.perf_counter() - t0)
             raise
         self.record(run_id, layer, table, path, rows_read, rows_written, "ok", None, started, time.perf_counter() - t0)
@@ -155,12 +155,14 @@ class Warehouse:
     # -- publication ----------------------------------------------------
     def publish(self, run_id: str, layer: str, written: dict[str, Written]) -> None:
         """Make ``written`` the current version of every table of ``layer`` in one append."""
-        now = _dt.datetime.now().replace(microsecond=0)
+        now = _dt.datetime.now()
         self._append(
             [(layer, name, run_id, w.path, now) for name, w in sorted(written.items())],
             PUBLISHED_SCHEMA, "_published",
         )
-        self.register_views(layer)
+        # Trial runs and private folders leave the session's shared views alone.
+        if self.root == warehouse_root(self.spark):
+            self.register_views(layer)
 
     def current(self, layer: str) -> dict[str, str]:
         """Table name -> path of the newest publication of each table of ``layer``.

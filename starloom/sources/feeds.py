@@ -22,9 +22,9 @@ from pyspark.sql import types as T
 
 from starloom.schemas import FEEDS, STRING_WIDTH, Feed
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 _BOM = "\ufeff"  # byte-order mark some files start with
 
 
@@ -40,7 +40,7 @@ def file_kind(source_file: Column) -> Column:
 
 def line_text(line: Column) -> Column:
     """Line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def header_text(line: Column) -> Column:

@@ -78,8 +78,15 @@ def test_bronze_load_from_files_then_full_refresh(spark, small_dir):
         _write(f"{folder}/{rel}", "\n".join(body) + "\n")
     wh, run_id = loads.load_bronze_files(spark, folder, tempfile.mkdtemp(prefix="wh-"), max_rejects=10_000)
     ok = wh.audit_log().where(f"run_id = '{run_id}' AND status = 'ok'").count()
-    assert ok == 6
+    assert ok == 7  # six tables and the rejected lines
     for table, rel in paths.items():
         _, rejects = read_feed(spark, f"{folder}/{rel}", [f for f in FEED_BY_KIND.values() if f.table == table][0])
         loaded = wh.read("bronze", table).count()
         assert loaded + rejects.count() == spark.read.parquet(f"{small_dir}/{table}.parquet").count()
+    assert wh.read("bronze", "feed_rejects").count() == sum(
+        read_feed(spark, f"{folder}/{rel}", next(f for f in FEED_BY_KIND.values() if f.table == t))[1].count() for t, rel in paths.items()
+    )
+    loads.refresh(spark, wh, wh.root)
+    assert wh.read("gold", "fact_sales").select("order_number").distinct().count() == (
+        wh.read("bronze", "crm_sales_details").select("sls_ord_num").distinct().count()
+    )

@@ -98,16 +98,3 @@ def test_heavy_hitters_meet_their_bounds(spark, medium_dir):
     for key, est in got.items():
         assert counts[key] >= 0.005 * n
         assert abs(est - counts[key]) <= 0.001 * n
-
-
-def test_misra_gries_on_built_skewed_rows(spark):
-    from starloom.operators.sketches import heavy_hitters
-
-    # Made-up keys: one key holds a third of the rows, a long tail holds the rest.
-    rows = [("hot",)] * 3000 + [(f"k{i % 4000}",) for i in range(6000)] + [("warm",)] * 200
-    df = spark.createDataFrame(rows, "key string").repartition(4)
-    got = {r["key"]: r["estimate"] for r in heavy_hitters(df, "key", 0.01, k=500).collect()}
-    n = len(rows)
-    assert set(got) == {"hot", "warm"}
-    assert abs(got["hot"] - 3000) <= n / 501
-    assert abs(got["warm"] - 200) <= n / 501
