@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.shingles import mixed, shingle_sets
-from starloom.llm.vectors import smallest_reachable
+from starloom.llm.vectors import small_batches, smallest_reachable
 from starloom.operators.graph import connected_components
 from starloom.session import stored
 
@@ -48,7 +48,7 @@ def _summaries(documents: DataFrame, key: str, text: str, words: int, percent: i
     """Per document: set size, fingerprint, the lowest hashes to test and how many of them must recur."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             size, prints, head, recur = [], ([], []), [], []
             for s in shingle_sets(batch.column(1), words):
                 missing = len(s) - _least(len(s), percent)
@@ -75,7 +75,7 @@ def _full_sets(documents: DataFrame, key: str, text: str, words: int) -> DataFra
     factors = np.random.default_rng(7).integers(1, 2**62, _ORDERS * _KEYS, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             tokens, keys = [], []
             for s in shingle_sets(batch.column(1), words):
                 tokens.append(s)

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-_CHUNK = 1 << 20
+#: Bytes of text hashed at a time; a longer text is hashed on its own.
+_CHUNK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(20)
 _BYTES = _rng.integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Cut batches to at most ``rows`` rows, so that what a worker derives from one stays small."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, rows):
+            yield batch.slice(begin, rows)
+
+
 def usable(vector: Column, limit: float | None = None) -> Column:
     """Whether a vector is non-NULL, not empty and holds only finite numbers (up to ``limit`` in size)."""
     top = F.lit(float("inf") if limit is None else limit)
