@@ -22,7 +22,7 @@ from starloom.operators.keys import number_rows
 from starloom.session import stored
 
 #: Encoded words that a worker remembers, at most twice over; the longest unused go first.
-MEMO_WORDS = 700_000
+MEMO_WORDS = 400_000
 _LONGEST_WORD = 64
 _STEM = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
