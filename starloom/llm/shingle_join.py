@@ -37,6 +37,8 @@ from starloom.session import stored
 _ORDERS, _KEYS = 3, 3
 #: Longest run of sets compared with each other, in sets and in shingles.
 _RUN_SETS, _RUN_SHINGLES = 64, 100_000
+#: Sets compared with one copy of a group's members.
+_ASKING = 1000
 
 
 def _least(size, percent: int):
@@ -179,13 +181,11 @@ def _matrix_links(sets: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_pylist([{
                 "group": run[0]["id"], "block": f"{'c' if whole else 'g'}{top[1] if whole else run[0]['id']}", "members": top[0], "component": top[1],
                 "near": near, "far": sorted({p["t"] for r in run for p in r["probe"]}.difference(near)),
-                "union": np.unique(np.concatenate([r["tokens"] for r in run])).tolist(),
-                "sets": [{"id": r["id"], "component": r["component"], "tokens": r["tokens"].tolist()} for r in run],
+                "ids": [r["id"] for r in run],
             }], schema)
 
     longs = pa.list_(pa.int64())
-    one = pa.struct([("id", pa.int64()), ("component", pa.int64()), ("tokens", longs)])
-    schema = pa.schema([("group", pa.int64()), ("block", pa.string()), ("members", pa.int64()), ("component", pa.int64()), ("near", longs), ("far", longs), ("union", longs), ("sets", pa.list_(one))])
+    schema = pa.schema([("group", pa.int64()), ("block", pa.string()), ("members", pa.int64()), ("component", pa.int64()), ("near", longs), ("far", longs), ("ids", longs)])
     # Members of one large component lie together; single sets lie by similarity.
     ordered = sets.select(
         "*", F.when(F.col("members") > 1, F.col("component")).otherwise(-1).alias("k"),
@@ -195,8 +195,7 @@ def _matrix_links(sets: DataFrame, percent: int) -> DataFrame:
     groups = stored(_sorted_tasks(ordered, by, sets.count()).select(
         "id", "component", "members", "probe", "tokens"
     ).mapInArrow(
-        group, "group long, block string, members long, component long, near array<long>, far array<long>, union array<long>, "
-        "sets array<struct<id:long,component:long,tokens:array<long>>>"
+        group, "group long, block string, members long, component long, near array<long>, far array<long>, ids array<long>"
     ))
     # Of two components, the smaller one asks.  All groups of one component answer as one
     # block first, so a large component costs one row per shingle, not one per group.
@@ -207,31 +206,56 @@ def _matrix_links(sets: DataFrame, percent: int) -> DataFrame:
     asking = sets.select("id", F.struct("members", "component").alias("own"), F.explode("probe").alias("p"))
     asking = asking.select("id", "own", "p.t", "p.near")
     qualified = asking.join(matrix, "t").where("own < top and (near or in_near)").select("id", "block").distinct()
-    candidates = qualified.join(groups.select("block", "group"), "block").select("id", "group")
-    held = candidates.join(sets.select("id", "component", "tokens"), "id").join(groups.select("group", "union", "sets"), "group")
+    candidates = stored(qualified.join(groups.select("block", "group"), "block").select("id", "group"))
+    return _opened_groups(sets, groups.select("group", "ids"), candidates, percent)
+
+
+def _opened_groups(sets: DataFrame, groups: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """Compare every asking set with the members of its candidate groups.
+
+    A group's members travel once for every ``_ASKING`` sets that ask for it, not
+    once for each, and lie in front of them in the sorted task.  A group that very
+    many sets ask for is thus spread over tasks, and a task holds one group at a time.
+    """
+    parts = candidates.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / _ASKING).cast("int").alias("parts"))
+    members = groups.join(parts, "group").select("group", "parts", F.explode("ids").alias("id"))
+    members = members.select("group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(False).alias("asks"), "id")
+    asking = candidates.join(parts, "group").select(
+        "group", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(True).alias("asks"), "id"
+    )
+    rows = members.union(asking).join(sets.select("id", "component", "tokens"), "id")
+    by = ["group", "part"]
+    ordered = rows.select(*by, "asks", "id", "component", "tokens").repartition(*by).sortWithinPartitions(*by, "asks")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened, held, table = None, [], None
         for batch in batches:
             u, v = [], []
-            for id_, component, tokens, union, members in zip(*batch.select(["id", "component", "tokens", "union", "sets"]).columns):
+            *plain, sets_ = batch.columns
+            for g, part, asks, id_, component, tokens in zip(*(c.to_pylist() for c in plain), sets_):
                 mine = np.asarray(tokens.values)
-                needed = _least(len(mine), percent)
-                if len(np.intersect1d(mine, np.asarray(union.values), True)) < needed:
+                if (g, part) != opened:
+                    opened, held, table = (g, part), [], None
+                if not asks:
+                    held.append((id_, component, mine.copy()))
+                    continue
+                if table is None:
+                    ids, components = (np.array(x, np.int64) for x in list(zip(*held))[:2])
+                    sizes = np.array([len(m) for *_, m in held])
+                    union, column = np.unique(np.concatenate([m for *_, m in held]), return_inverse=True)
+                    table = np.zeros((len(union), len(held)), bool)
+                    table[column, np.repeat(np.arange(len(held)), sizes)] = True
+                at = np.minimum(np.searchsorted(union, mine), len(union) - 1)
+                at = at[union[at] == mine]
+                if len(at) < _least(len(mine), percent):
                     continue
-                members = members.values
-                ends = np.asarray(members.field("tokens").offsets)
-                flat = np.asarray(members.field("tokens").values)
-                for i, (other, its) in enumerate(zip(members.field("id").to_pylist(), members.field("component").to_pylist())):
-                    theirs = flat[ends[i] : ends[i + 1]]
-                    if its == component.as_py() or not needed <= len(theirs) or _least(len(theirs), percent) > len(mine):
-                        continue
-                    common = len(np.intersect1d(mine, theirs, True))
-                    if 100 * common >= percent * (len(mine) + len(theirs) - common):
-                        u.append(id_.as_py())
-                        v.append(other)
+                common = table[at].sum(axis=0)
+                linked = (components != component) & (100 * common >= percent * (len(mine) + sizes - common))
+                v.extend(ids[linked].tolist())
+                u.extend([id_] * int(linked.sum()))
             yield pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64())], ["u", "v"])
 
-    return held.mapInArrow(compare, "u long, v long")
+    return ordered.mapInArrow(compare, "u long, v long")
 
 
 def similar_documents(
