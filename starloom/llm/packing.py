@@ -13,6 +13,7 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,12 +22,20 @@ from pyspark.sql import functions as F
 from starloom.operators.keys import number_rows
 from starloom.session import stored
 
-#: Encoded words that a worker remembers, at most twice over; the longest unused go first.
+#: Encoded words that a task remembers, at most twice over; the longest unused go first.
 MEMO_WORDS = 400_000
 _LONGEST_WORD = 64
 _STEM = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
+@cache
+def _tokenizer(path: str):
+    """One tokenizer per Python worker and vocabulary."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 class WordEncoder(dict):
     """Token ids of texts, as little-endian 32-bit integers, one word at a time.
 
@@ -36,11 +45,9 @@ class WordEncoder(dict):
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         super().__init__()
         self._older: dict[str, bytes] = {}
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer = _tokenizer(path)
 
     def _encode(self, word: str) -> bytes:
         ids = self._tokenizer.encode(word, add_special_tokens=False).ids
@@ -70,16 +77,6 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, plain.split(" ")))
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
-def _encoder(path: str) -> WordEncoder:
-    """One encoder per Python worker and vocabulary, kept between tasks."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
-
-
 def token_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: int = 0, keep_ids: bool = True) -> DataFrame:
     """Encode every whole text, close it with ``end_id`` and cut what exceeds ``capacity``.
 
@@ -93,7 +90,8 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: i
     width, close = capacity * 4, end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(vocabulary).ids
+        # A new memory for every task: workers outlive tasks and would hold it through later stages.
+        encode = WordEncoder(vocabulary).ids
         for batch in batches:
             rows: list[list] = [[] for _ in range(6)]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
