@@ -10,7 +10,10 @@ A write never replaces files: every attempt gets its own folder, and the
 audit row records where it went.  A layer is published by appending one
 batch of rows, one per table, naming the versions to read; readers take the
 newest publication of the layer, so they see either the previous complete
-set or the new one, never a mix.  A run that stops half-way publishes
+set or the new one, never a mix.  A table may consist of several writes: a
+delivery appends one and leaves the others as they are.  A :class:`Warehouse`
+object looks publications up once and reads from that state until it publishes
+something itself; a new object sees the newest state.  A run that stops half-way publishes
 nothing; started again with the same run id it reuses every table the audit
 log marks as written and redoes only the others.
 """
@@ -76,6 +79,7 @@ class Warehouse:
         for folder, schema in (("_audit", AUDIT_SCHEMA), ("_published", PUBLISHED_SCHEMA)):
             # An empty append creates the log folder, so readers never meet a missing path.
             spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{folder}")
+        self._state: dict[str, dict[str, list[str]]] | None = None
 
     # -- logs -----------------------------------------------------------
     def _append(self, rows: list[tuple], schema: T.StructType, folder: str) -> None:
@@ -149,40 +153,54 @@ class Warehouse:
         self.record(run_id, layer, table, path, rows_read, rows_written, "ok", None, started, time.perf_counter() - t0)
         return Written(layer, table, path, rows_read, rows_written)
 
-    def read_path(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
+    def read_path(self, *paths: str) -> DataFrame:
+        """The rows of one or more writes of a table."""
+        return self.spark.read.parquet(*paths)
 
     # -- publication ----------------------------------------------------
     def publish(self, run_id: str, layer: str, written: dict[str, Written]) -> None:
         """Make ``written`` the current version of every table of ``layer`` in one append."""
+        self.publish_paths(run_id, {layer: {name: [w.path] for name, w in written.items()}})
+
+    def publish_paths(self, run_id: str, layers: dict[str, dict[str, list[str]]]) -> None:
+        """Publish tables of several layers, each made of one or more writes, in one append."""
         now = _dt.datetime.now()
         self._append(
-            [(layer, name, run_id, w.path, now) for name, w in sorted(written.items())],
+            [(layer, name, run_id, path, now) for layer, tables in layers.items() for name, paths in sorted(tables.items()) for path in paths],
             PUBLISHED_SCHEMA, "_published",
         )
+        self._state = None
         # Trial runs and private folders leave the session's shared views alone.
         if self.root == warehouse_root(self.spark):
-            self.register_views(layer)
+            for layer in layers:
+                self.register_views(layer)
 
-    def current(self, layer: str) -> dict[str, str]:
-        """Table name -> path of the newest publication of each table of ``layer``.
+    def newest(self) -> dict[str, dict[str, list[str]]]:
+        """Layer -> table name -> paths of the newest publication, from one look at the log."""
+        versions = self.publications().groupBy("layer", "table_name", "published_at", "run_id").agg(
+            F.sort_array(F.collect_list("path")).alias("paths")
+        )
+        latest = versions.groupBy("layer", "table_name").agg(F.max(F.struct("published_at", "run_id", "paths")).alias("_m"))
+        found: dict[str, dict[str, list[str]]] = {}
+        for r in latest.collect():
+            found.setdefault(r["layer"], {})[r["table_name"]] = r["_m"]["paths"]
+        return found
 
-        A layer's tables are published by one append, so for silver and gold
-        the newest row per table always belongs to one publication.
-        """
-        pubs = self.publications().where(F.col("layer") == layer)
-        newest = pubs.groupBy("table_name").agg(F.max(F.struct("published_at", "run_id", "path")).alias("_m"))
-        return {r["table_name"]: r["_m"]["path"] for r in newest.collect()}
+    def current(self, layer: str) -> dict[str, list[str]]:
+        """Table name -> paths of the newest publication of each table of ``layer``."""
+        return self.newest().get(layer, {})
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """The published version of one table."""
-        paths = self.current(layer)
-        if table not in paths:
+        """The published version of one table, as of this object's first read or last publication."""
+        if self._state is None or table not in self._state.get(layer, {}):
+            self._state = self.newest()
+        if table not in self._state.get(layer, {}):
             raise LookupError(f"{layer}.{table} has not been published")
-        return self.read_path(paths[table])
+        return self.read_path(*self._state[layer][table])
 
     def register_views(self, layer: str) -> None:
         """Point ``<layer>.<table>`` views of the session catalog at the published versions."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        for name, path in self.current(layer).items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+        for name, paths in self.current(layer).items():
+            rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in paths)
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {rows}")

@@ -54,7 +54,7 @@ def test_restart_resumes_only_unfinished_tables(spark, small_dir, root):
     wh = Warehouse(spark, root)
     run_id = new_run_id()
     partial = loads.write_silver(wh, small_dir, run_id, tables=("crm_cust_info", "crm_prd_info"))
-    first_paths = {t: w.path for t, w in partial.items()}
+    first_paths = {t: [w.path] for t, w in partial.items()}
     wh, same = loads.refresh(spark, small_dir, root, run_id=run_id)
     assert same == run_id
     assert {t: p for t, p in wh.current("silver").items() if t in first_paths} == first_paths
@@ -96,3 +96,13 @@ def test_reports_over_published_tables_match_reports_from_raw(spark, small_dir,
     wh, _ = loads.refresh(spark, small_dir, tempfile.mkdtemp(prefix="starloom-wh-"))
     fn = getattr(reports, name)
     assert _rows(fn(spark, wh)) == _rows(fn(spark, small_dir))
+
+
+def test_reader_keeps_the_publication_it_started_with(spark, small_dir, root):
+    loads.refresh(spark, small_dir, root)
+    reader = Warehouse(spark, root)
+    fact = reader.read("gold", "fact_sales").inputFiles()
+    loads.refresh(spark, small_dir, root)
+    run = fact[0].split("run=")[1].split("/")[0]
+    assert all(f"run={run}/" in f for f in reader.read("gold", "dim_customers").inputFiles())
+    assert all(f"run={run}/" not in f for f in Warehouse(spark, root).read("gold", "dim_customers").inputFiles())
