@@ -13,7 +13,9 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
+from threading import Timer
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,8 +24,10 @@ from pyspark.sql import functions as F
 from starloom.operators.keys import number_rows
 from starloom.session import stored
 
-#: Encoded words that a task remembers, at most twice over; the longest unused go first.
+#: Encoded words that a worker remembers, at most twice over; the longest unused go first.
 MEMO_WORDS = 400_000
+#: A worker forgets them when it has encoded nothing for this long.
+IDLE_SECONDS = 5
 _LONGEST_WORD = 64
 _STEM = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -77,6 +81,26 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, plain.split(" ")))
 
 
+_kept: dict[str, tuple[WordEncoder, Timer]] = {}
+
+
+@contextmanager
+def _encoder(path: str) -> Iterator[WordEncoder]:
+    """The Python worker's encoder: the next task goes on with its memory, unless none comes for a while.
+
+    Workers outlive a query's tasks and would otherwise hold the memory through later stages.
+    """
+    encoder, timer = _kept.pop(path, (None, None))
+    if timer:
+        timer.cancel()
+    encoder = encoder or WordEncoder(path)
+    yield encoder
+    timer = Timer(IDLE_SECONDS, _kept.pop, (path, None))
+    timer.daemon = True
+    _kept[path] = encoder, timer
+    timer.start()
+
+
 def token_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: int = 0, keep_ids: bool = True) -> DataFrame:
     """Encode every whole text, close it with ``end_id`` and cut what exceeds ``capacity``.
 
@@ -90,20 +114,19 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: i
     width, close = capacity * 4, end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A new memory for every task: workers outlive tasks and would hold it through later stages.
-        encode = WordEncoder(vocabulary).ids
-        for batch in batches:
-            rows: list[list] = [[] for _ in range(6)]
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "") + close
-                for piece, at in enumerate(range(0, len(ids), width)):
-                    part = ids[at : at + width]
-                    for column, value in zip(rows, (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part)):
-                        column.append(value)
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            arrays = [pa.array(r, k) for r, k in zip(rows[: 5 + keep_ids], kinds)]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids]
-            yield pa.RecordBatch.from_arrays(arrays, names)
+        with _encoder(vocabulary) as encoder:
+            for batch in batches:
+                rows: list[list] = [[] for _ in range(6)]
+                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    ids = encoder.ids(text.as_py() or "") + close
+                    for piece, at in enumerate(range(0, len(ids), width)):
+                        part = ids[at : at + width]
+                        for column, value in zip(rows, (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part)):
+                            column.append(value)
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                arrays = [pa.array(r, k) for r, k in zip(rows[: 5 + keep_ids], kinds)]
+                names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids]
+                yield pa.RecordBatch.from_arrays(arrays, names)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
