@@ -46,6 +46,16 @@ def _least(size, percent: int):
     return -(-percent * size // 100)
 
 
+def _spare(missing: int, percent: int) -> int:
+    """Tested shingles beyond the first ``missing`` + 1; as many more must recur.
+
+    A shared shingle only counts if the partner tests it as well.  A smaller partner
+    has fewer to spare, so more than half of ``missing`` would lose links, and so
+    would any at low similarities.
+    """
+    return missing // 2 if percent >= 50 else 0
+
+
 def _summaries(documents: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """Per document: set size, fingerprint, the lowest hashes to test and how many of them must recur."""
 
@@ -54,7 +64,7 @@ def _summaries(documents: DataFrame, key: str, text: str, words: int, percent: i
             size, prints, head, recur = [], ([], []), [], []
             for s in shingle_sets(batch.column(1), words):
                 missing = len(s) - _least(len(s), percent)
-                tested = s[: missing + 1 + (missing + 1) // 2]
+                tested = s[: missing + 1 + _spare(missing, percent)]
                 size.append(len(s))
                 bits = s.view(np.uint64)
                 prints[0].append(int(mixed(bits).sum(dtype=np.uint64).view(np.int64)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -83,6 +84,13 @@ def test_similar_documents_match_all_pairs(spark):
         assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), label[r.doc_id])
 
 
+@pytest.mark.parametrize(("length", "words", "percent"), [(9, 4, 85), (8, 5, 80)])
+def test_short_text_links_to_itself_with_one_more_word(spark, length, words, percent):
+    texts = [" ".join(f"w{i}" for i in range(length + more)) for more in (0, 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.component_id for r in similar_documents(docs, words=words, percent=percent).collect()] == [0, 0]
+
+
 def test_mixture_reaches_its_targets(spark):
     rows = [(i, None if i % 9 == 0 else f"s{i % 5}", i % 30) for i in range(400)] + [(900, "empty", None), (901, "s1", 25), (901, "s1", 25)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long").withColumn("target", F.lit("x"))
