@@ -14,16 +14,20 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Longest context in bytes, and slots per context length for hashed counts.
+from starloom.llm.vectors import blocks
+from starloom.session import stored
+
+#: Longest context in bytes.
 ORDER = 4
-SLOTS = 1 << 16
 #: Weight of the shorter context's prediction, in observations.
 SMOOTHING = 2.0
+#: Bits for a byte or the start of a URL, and URLs scored at a time.
+_BITS = 9
+_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -56,84 +60,99 @@ def rule_for(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def _slots(urls: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte of every URL: its URL, and per context length the slots of the context and of context plus byte."""
+def _grams(urls: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of every URL: its URL, and the byte with the ``ORDER`` bytes before it as one number.
+
+    Every byte takes ``_BITS`` bits, the last one the lowest; 0 stands for what lies before the URL.
+    """
     raw = [(u or "").encode("utf-8", "replace") for u in urls]
     lengths = np.array([len(r) for r in raw], np.int64)
-    joined = np.frombuffer(b"".join(b"\0" * ORDER + r for r in raw), np.uint8).astype(np.uint64)
+    start = np.zeros(ORDER, np.int64)
+    joined = np.concatenate([start, *(x for r in raw for x in (np.frombuffer(r, np.uint8) + np.int64(1), start))])
     owner = np.repeat(np.arange(len(raw)), lengths)
     at = np.arange(len(owner)) + (owner + 1) * ORDER
-    context = np.zeros(len(owner), np.uint64)
-    seen, full = np.empty((ORDER + 1, len(owner)), np.int64), np.empty((ORDER + 1, len(owner)), np.int64)
-    shift = np.uint64(64 - SLOTS.bit_length() + 1)
+    gram = np.zeros(len(owner), np.int64)
     for n in range(ORDER + 1):
-        if n:
-            context = (context + joined[at - n] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-            context ^= context >> np.uint64(29)
-        seen[n] = ((context + np.uint64(7)) * np.uint64(0xC2B2AE3D27D4EB4F) >> shift).astype(np.int64)
-        own = (context ^ ((joined[at] + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))) * np.uint64(0xA0761D6478BD642F)
-        full[n] = (own >> shift).astype(np.int64)
-    return owner, seen, full
-
-
-class UrlModel:
-    """Counts of contexts and of contexts with their next byte, for rejected (0) and accepted (1) URLs."""
-
-    def __init__(self, counts: np.ndarray, threshold: float = 0.0):
-        self.counts, self.threshold = counts, threshold
-
-    def ratios(self, urls: Sequence[str | None]) -> np.ndarray:
-        """Log-likelihood ratio of accepted to rejected per byte; 0 for an empty URL."""
-        owner, seen, full = _slots(urls)
-        ratio = np.zeros(len(owner))
-        for side, sign in ((1, 1.0), (0, -1.0)):
-            p = np.full(len(owner), 1 / 256)
-            for n in range(ORDER + 1):
-                own, whole = self.counts[side, n, 1, full[n]], self.counts[side, n, 0, seen[n]]
-                p = (np.minimum(own, whole) + SMOOTHING * p) / (whole + SMOOTHING)
-            ratio += sign * np.log(p)
-        total = np.bincount(owner, ratio, minlength=len(urls))
-        return total / np.maximum(np.bincount(owner, minlength=len(urls)), 1)
-
-
-def train_url_model(labelled: DataFrame, url: str = "url", accepted: str = "accepted") -> UrlModel:
-    """Learn from all URLs with a boolean ``accepted``; four fifths count, one fifth sets the threshold.
-
-    Folds go by the URL's checksum, so copies of a URL stay together.  Without
-    examples of both kinds the threshold stays 0.
-    """
-    known = labelled.where(F.col(accepted).isNotNull() & F.col(url).isNotNull()).select(
-        F.col(url).alias("url"), F.col(accepted).cast("int").alias("side"),
-        (F.crc32(F.encode(url, "UTF-8")) % 5 == 0).alias("left_out"),
-    )
-    shape = (2, ORDER + 1, 2, SLOTS)
+        gram |= joined[at - n] << (n * _BITS)
+    return owner, gram
+
+
+def _counts(known: DataFrame) -> DataFrame:
+    """How often each gram occurs in rejected (``n0``) and in accepted (``n1``) URLs, from ``url`` and ``side``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, np.int64)
         for batch in batches:
-            side = np.asarray(batch.column(1))
-            owner, seen, full = _slots(batch.column(0).to_pylist())
-            for s in (0, 1):
-                own = side[owner] == s
-                for n in range(ORDER + 1):
-                    total[s, n, 0] += np.bincount(seen[n][own], minlength=SLOTS)
-                    total[s, n, 1] += np.bincount(full[n][own], minlength=SLOTS)
-        slots = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total.ravel()[slots])], ["slot", "n"])
-
-    counted = known.where("not left_out").select("url", "side").mapInArrow(count, "slot long, n long")
-    # At most one row per slot, however many URLs there are.
-    summed = counted.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(np.prod(shape), np.float32)
-    counts[np.asarray(summed["slot"])] = np.asarray(summed["n"])
-    model = UrlModel(counts.reshape(shape))
-    model.threshold = _calibrate(known.where("left_out"), model)
-    return model
-
-
-def _calibrate(known: DataFrame, model: UrlModel, bins: int = 100) -> float:
-    """Threshold with the fewest mistakes when both kinds weigh the same, from a histogram of ratios."""
-    step = F.round(F.greatest(F.least(url_ratio(F.col("url"), model), F.lit(5.0)), F.lit(-5.0)) * bins).cast("int")
+            owner, gram = _grams(batch.column(0).to_pylist())
+            found, at = np.unique(gram, return_inverse=True)
+            accepted = np.bincount(at, np.asarray(batch.column(1))[owner], len(found)).astype(np.int64)
+            both = np.bincount(at, minlength=len(found))
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (found, both - accepted, accepted)], ["gram", "n0", "n1"])
+
+    return known.select("url", "side").mapInArrow(count, "gram long, n0 long, n1 long")
+
+
+def _gram_ratios(counts: DataFrame) -> DataFrame:
+    """Log-likelihood ratio of accepted to rejected for the last byte of every gram in ``counts``."""
+    shorter = None
+    for n in range(ORDER + 1):
+        own = F.col("gram").bitwiseAND(F.lit((1 << (n + 1) * _BITS) - 1)).alias("own")
+        level = counts.groupBy(own).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+        # A context has one row for each byte that follows it, so at most 256.
+        context = Window.partitionBy(F.shiftright("own", _BITS))
+        level = level.select("*", F.sum("n0").over(context).alias("all0"), F.sum("n1").over(context).alias("all1"))
+        if shorter is None:
+            level = level.select("*", F.lit(1 / 256).alias("q0"), F.lit(1 / 256).alias("q1"))
+        else:
+            level = level.withColumn("less", F.col("own").bitwiseAND(F.lit((1 << n * _BITS) - 1))).join(shorter, "less")
+        p = [(F.col(f"n{side}") + SMOOTHING * F.col(f"q{side}")) / (F.col(f"all{side}") + SMOOTHING) for side in (0, 1)]
+        shorter = level.select(F.col("own").alias("less"), p[0].alias("q0"), p[1].alias("q1"))
+    return shorter.select(F.col("less").alias("gram"), (F.log("q1") - F.log("q0")).alias("ratio"))
+
+
+def url_ratios(urls: DataFrame, known: DataFrame) -> DataFrame:
+    """``url`` and ``ratio``, the log-likelihood ratio of accepted to rejected per byte, for every distinct URL.
+
+    The models learn from all rows of ``known``: ``url`` and ``side`` (1 accepted,
+    0 rejected).  Their counts stay a table that grows with the URLs; a task holds
+    a block of URLs and the grams that occur in it.
+    """
+    distinct = stored(urls.select("url").where("url is not null").distinct())
+    held = stored(blocks(distinct, _BLOCK, "block", distinct.count()))
+
+    def occurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, rows in zip(batch.column(0), batch.column(1)):
+                found = np.unique(_grams(rows.values.field("url").to_pylist())[1])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block.as_py()), pa.int32()), pa.array(found)], ["block", "gram"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, grams in zip(batch.column(0), batch.column(1)):
+                texts, known_grams = rows.values.field("url"), np.asarray(grams.values.field("gram"))
+                order = np.argsort(known_grams)
+                owner, gram = _grams(texts.to_pylist())
+                ratio = np.asarray(grams.values.field("ratio"))[order][np.searchsorted(known_grams[order], gram)]
+                total = np.bincount(owner, ratio, len(texts)) / np.maximum(np.bincount(owner, minlength=len(texts)), 1)
+                yield pa.RecordBatch.from_arrays([texts.cast(pa.string()), pa.array(total)], ["url", "ratio"])
+
+    needed = stored(held.select("block", "rows").mapInArrow(occurring, "block int, gram long"))
+    # Grams that only occur in URLs to judge count 0 times.
+    counts = stored(_counts(known).union(needed.select("gram", F.lit(0).cast("long"), F.lit(0).cast("long"))).groupBy("gram").agg(
+        F.sum("n0").alias("n0"), F.sum("n1").alias("n1")
+    ))
+    weights = needed.join(_gram_ratios(counts), "gram").groupBy("block").agg(F.collect_list(F.struct("gram", "ratio")).alias("grams"))
+    # A block of nothing but an empty URL has no grams.
+    none = F.array().cast("array<struct<gram:bigint,ratio:double>>")
+    met = held.join(weights, "block", "left").select("rows", F.coalesce("grams", none).alias("grams"))
+    return met.mapInArrow(score, "url string, ratio double")
+
+
+def _threshold(known: DataFrame, bins: int = 100) -> float:
+    """Threshold with the fewest mistakes when both kinds weigh the same, from a histogram of ``ratio``.
+
+    Without examples of both kinds it is 0.
+    """
+    step = F.round(F.greatest(F.least("ratio", F.lit(5.0)), F.lit(-5.0)) * bins).cast("int")
     rows = known.groupBy(step.alias("bin"), "side").count().collect()
     size = [sum(r["count"] for r in rows if r["side"] == s) for s in (0, 1)]
     if not all(size):
@@ -147,16 +166,6 @@ def _calibrate(known: DataFrame, model: UrlModel, bins: int = 100) -> float:
     return (best[len(best) // 2] - 5 * bins - 0.5) / bins
 
 
-def url_ratio(url: Column, model: UrlModel) -> Column:
-    """The model's log-likelihood ratio per byte for every URL."""
-
-    @F.pandas_udf("double")
-    def ratio(urls: pd.Series) -> pd.Series:
-        return pd.Series(model.ratios(urls.tolist()))
-
-    return ratio(url)
-
-
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", url: str = "url") -> DataFrame:
     """One row per page: ``host``, ``path``, the ``rule`` that decides or NULL, ``verdict`` and ``ratio``.
 
@@ -165,9 +174,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", ur
     """
     parts = pages.select(F.col(key), F.col(url).alias("_url"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     ruled = parts.withColumn("_rule", rule_for(F.col("host"), F.col("path"), rules))
-    model = train_url_model(ruled.select("_url", (F.col("_rule.verdict") == "allow").alias("accepted")), "_url")
-    judged = ruled.withColumn("ratio", url_ratio(F.col("_url"), model))
-    own = F.when(F.col("ratio") >= model.threshold, "allow").otherwise("block")
+    # Four fifths of the URLs with a rule are counted, one fifth sets the threshold.  Folds go
+    # by the URL's checksum, so copies of a URL stay together.
+    known = ruled.where("_rule is not null and _url is not null").select(
+        F.col("_url").alias("url"), (F.col("_rule.verdict") == "allow").cast("int").alias("side"),
+        (F.crc32(F.encode("_url", "UTF-8")) % 5 == 0).alias("left_out"),
+    )
+    ratios = stored(url_ratios(ruled.select(F.col("_url").alias("url")), known.where("not left_out")))
+    threshold = _threshold(known.where("left_out").join(ratios, "url"))
+    judged = ruled.join(ratios.withColumnRenamed("url", "_url"), "_url", "left").withColumn("ratio", F.coalesce("ratio", F.lit(0.0)))
+    own = F.when(F.col("ratio") >= threshold, "allow").otherwise("block")
     return judged.select(
         key, "host", "path", F.col("_rule.rule").alias("rule"), F.coalesce(F.col("_rule.verdict"), own).alias("verdict"), "ratio"
     )

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 import re
+import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -167,3 +170,28 @@ def test_url_rules_win_over_the_models(spark):
     assert (found[0].host, found[0].path, found[0].verdict) == ("a.example.com", "/en/x", "block")
     assert [(found[i].host, found[i].path) for i in (4, 5, 6, 7)] == [("", "")] * 3 + [("h", "")]
     assert {r.verdict for r in found.values()} <= {"allow", "block"}
+
+
+def test_url_models_count_every_context_apart(spark):
+    rng = random.Random(6)
+    urls = [f"s://h.{rng.choice(['com', 'net', 'org'])}/" + "".join(chr(rng.randrange(33, 127)) for _ in range(40)) for _ in range(4000)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r for r in judge_urls(pages, [Rule("allow", "h.com", "/"), Rule("block", "h.net", "/")]).collect()}
+    counts = {"allow": Counter(), "block": Counter()}
+    for i, url in enumerate(urls):
+        if found[i].rule and zlib.crc32(url.encode()) % 5:
+            padded = "\0" * 4 + url
+            for at in range(4, len(padded)):
+                for n in range(5):
+                    counts[found[i].verdict].update([padded[at - n : at + 1], (padded[at - n : at],)])
+
+    def likelihood(side, padded, at):
+        p = 1 / 256
+        for n in range(5):
+            p = (counts[side][padded[at - n : at + 1]] + 2 * p) / (counts[side][(padded[at - n : at],)] + 2)
+        return math.log(p)
+
+    for i in range(0, 4000, 40):
+        padded = "\0" * 4 + urls[i]
+        ratio = sum(likelihood("allow", padded, at) - likelihood("block", padded, at) for at in range(4, len(padded)))
+        assert found[i].ratio == pytest.approx(ratio / len(urls[i]), abs=1e-9)
