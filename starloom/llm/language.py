@@ -201,6 +201,84 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     return predict(text)
 
 
+@dataclass
+class KnownLanguages:
+    """How rare each feature is per learned label, and how rare a text's features may be on average.
+
+    ``rare_labels`` have too few texts to tell what is usual in them.
+    """
+
+    rarity: np.ndarray
+    limit: float
+    rare_labels: list[str]
+
+    def surprise(self, text: str | None) -> float | None:
+        """Mean rarity of a text's features in the label that fits best; None without letters.
+
+        Three standard errors are taken off, as the mean of a short text says little.
+        """
+        found, counts = ngram_counts(text)
+        if not len(found):
+            return None
+        rarity, size = self.rarity[found], counts.sum()
+        mean = counts @ rarity / size
+        spread = np.sqrt(counts @ (rarity - mean) ** 2 / size)
+        return float((mean - 3 * spread / np.sqrt(size)).min())
+
+
+def learn_known_languages(labelled: DataFrame, text: str, label: str, least_texts: int = 20) -> KnownLanguages | None:
+    """Learn from all rows with a non-NULL ``label`` which texts are in a known language; None without any.
+
+    Four fifths are counted, one fifth sets the limit: per label three times as far
+    above the median as 95% of its texts lie, and at least 2 (features seven times
+    rarer than usual), so that clean texts stay and a few spoilt ones do not matter.  The most generous label decides.
+    Folds go by the text's checksum, so copies stay together.  Labels with fewer
+    than ``least_texts`` left-out texts set no limit.
+    """
+    known = labelled.where(F.col(label).isNotNull()).select(
+        F.col(label).cast("string").alias("label"), F.col(text).alias("text"),
+        (F.crc32(F.encode(F.coalesce(text, F.lit("")), "UTF-8")) % 5 == 0).alias("left_out"),
+    )
+    labels = sorted(r["label"] for r in known.select("label").distinct().collect())
+    if not labels:
+        return None
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found, counts = ngram_counts(value.as_py())
+                total.setdefault(name, np.zeros(FEATURES, np.int64))[found] += counts.astype(np.int64)
+        for name, own in total.items():
+            seen = np.flatnonzero(own)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(own[seen])], ["label", "feature", "n"])
+
+    counted = known.where("not left_out").select("label", "text").mapInArrow(count, "label string, feature long, n long")
+    # At most one row per label and feature, however many texts there are.
+    summed = counted.groupBy("label", "feature").agg(F.sum("n").alias("n")).toArrow()
+    often = np.full((FEATURES, len(labels)), 0.5)
+    number = {name: i for i, name in enumerate(labels)}
+    often[np.asarray(summed["feature"]), [number[x] for x in summed["label"].to_pylist()]] += np.asarray(summed["n"])
+    model = KnownLanguages(-np.log(often / often.sum(0)), float("inf"), labels)
+    usual = known.where("left_out").select("label", text_surprise(F.col("text"), model).alias("x")).groupBy("label").agg(
+        F.count("x").alias("n"), F.percentile_approx("x", [0.5, 0.95], 10_000).alias("q")
+    ).where(F.col("n") >= least_texts).collect()
+    if usual:
+        model.limit = max(r["q"][0] + max(2.0, 3 * (r["q"][1] - r["q"][0])) for r in usual)
+        model.rare_labels = sorted(set(labels) - {r["label"] for r in usual})
+    return model
+
+
+def text_surprise(text: Column, model: KnownLanguages) -> Column:
+    """``model.surprise`` of every text; NULL without letters."""
+
+    @F.pandas_udf("double")
+    def surprise(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.surprise(t) for t in texts], dtype="float64")
+
+    return F.nanvl(surprise(text), F.lit(None).cast("double"))
+
+
 def held_out(key: Column) -> Column:
     """Whether a document is kept from training: a third of all, by the checksum of its id."""
     return F.coalesce(F.crc32(F.encode(key.cast("string"), "UTF-8")) % 3 == 1, F.lit(False))

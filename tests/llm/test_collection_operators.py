@@ -115,3 +115,15 @@ def test_pipeline_keeps_one_copy_and_packs_the_rest(spark, odd_dir):
         assert kept.columns == docs.columns
     ids = [r.doc_id for r in kept.select("doc_id").collect()]
     assert len(ids) == len(set(ids)) and len(ids) > 100
+
+
+def test_pipeline_drops_texts_in_no_learned_language(spark):
+    words = {"en": ["the", "house", "with", "that", "thing"], "de": ["das", "haus", "mit", "nicht", "schön"]}
+    rng = random.Random(5)
+    rows = [(" ".join(rng.choices(words[lang], k=rng.randint(3, 40))), lang) for _ in range(300) for lang in words]
+    rows += [("kolme pientä", "fi"), ("that house", None), ("nicht schön", None)]
+    # Made up for the test: a language without labels, random letters, and no letters.
+    strange = ["où êtes-vous allés cet après-midi", "xqzvk jwpfy qqgx zzkvb", "12 !", None]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows + [(t, None) for t in strange])], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(len(rows)))
