@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm import (
+    collocations,
+    fill_middle,
     language,
     mixing,
     packing,
     personal_data,
     sharding,
     shingle_join,
+    text_quality,
     url_filter,
     vector_duplicates,
     vector_search,
@@ -84,3 +87,18 @@ def vector_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Components of documents that share at least 85% of their four-word shingles."""
     return shingle_join.similar_documents(read_table(spark, source_dir, "documents"), words=4, percent=85)
+
+
+def text_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones."""
+    return text_quality.quality_report(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+
+
+def strongest_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words per language whose words belong together most."""
+    return collocations.collocations(read_table(spark, source_dir, "documents"))
+
+
+def fill_in_middle_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Form, cuts and digests of the fill-in-the-middle example made from every document."""
+    return fill_middle.fill_in_middle_report(read_table(spark, source_dir, "documents"))
