@@ -13,7 +13,7 @@ import string
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.session import stored
@@ -40,21 +40,30 @@ def _broadcast_if_small(groups: DataFrame) -> DataFrame:
 class _Relations:
     """Occurrence relations kept as sorted, bucketed tables until the mining ends."""
 
-    def __init__(self, spark):
+    #: With this off, tables bucketed by document also join by document and position without a shuffle.
+    SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
+
+    def __init__(self, spark: SparkSession):
         self.spark, self.names = spark, []
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Bring all rows of a document together; costs nothing where they are."""
+        return rows.repartition(self.buckets, "doc")
+
     def store(self, occurrences: DataFrame) -> DataFrame:
         name = f"occurrences_{uuid.uuid4().hex}"
         self.names.append(name)
-        dealt = occurrences.select("doc", "pos", "id").repartition(self.buckets, "doc")
-        dealt.write.bucketBy(self.buckets, "doc").sortBy("doc", "pos").saveAsTable(name)
+        self.deal(occurrences.select("doc", "pos", "id")).write.bucketBy(self.buckets, "doc").sortBy("doc", "pos").saveAsTable(name)
         return self.spark.table(name)
 
     def __enter__(self) -> _Relations:
+        self.before = self.spark.conf.get(self.SETTING)
+        self.spark.conf.set(self.SETTING, "false")
         return self
 
     def __exit__(self, *failure) -> None:
+        self.spark.conf.set(self.SETTING, self.before)
         for name in self.names:
             self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
 
@@ -104,11 +113,11 @@ def collocations(
     """
     spark = documents.sparkSession
     texts = documents.select(
-        F.monotonically_increasing_id().alias("doc"), F.coalesce(F.col(language).cast("string"), F.lit(UNKNOWN)).alias("lang"),
-        _words(F.col(text)).alias("words"),
+        F.monotonically_increasing_id().alias("doc"), F.coalesce(F.col(language).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text")
     )
+    words = _words(F.col("text"))
     counted = stored(
-        texts.select("lang", F.explode("words").alias("phrase")).where("phrase not in ('', '.')")
+        texts.select("lang", F.explode(words).alias("phrase")).where("phrase not in ('', '.')")
         .groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("a"))
     )
     totals = counted.groupBy("lang").agg(F.sum("a").alias("n"))
@@ -117,7 +126,8 @@ def collocations(
     phrases = []
     with _Relations(spark) as relations:
         frequent = _broadcast_if_small(groups.select("lang", "phrase", "id"))
-        found = relations.store(texts.select("doc", "lang", F.posexplode("words").alias("pos", "phrase")).join(frequent, ["lang", "phrase"]))
+        found = relations.deal(texts).select("doc", "lang", F.posexplode(words).alias("pos", "phrase"))
+        found = relations.store(found.join(frequent, ["lang", "phrase"]))
         for length in range(2, longest + 1):
             begin = found.select("doc", "pos", F.col("id").alias("left"))
             end = found.select("doc", (F.col("pos") - 1).alias("pos"), F.col("id").alias("right"))
