@@ -55,52 +55,49 @@ def lookup(
     return keyed_left.join(keyed_right, key_name, "left")
 
 
-def hot_keys(df: DataFrame, key: Column, min_share: float = 0.01, sample_rows: int = 200_000, seed: int = 17) -> list:
-    """Keys that appear to hold at least ``min_share`` of ``df``'s rows, from a sample.
+def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01, sample_rows: int = 200_000, seed: int = 17) -> dict[str, list]:
+    """For each key column, the values that appear to hold at least ``min_share`` of all rows.
 
-    About ``sample_rows`` rows are sampled whatever the table size, and at
-    most ``1 / min_share`` keys come back.  The list only steers work between
-    two join paths; results never depend on which keys it contains.
+    One pass over a sample of about ``sample_rows`` rows covers all columns, and at
+    most about ``1 / min_share`` values per column come back.  The lists only tell which keys
+    to spread over tasks; results never depend on them.
     """
     n = df.count()
-    if n == 0:
-        return []
-    fraction = min(1.0, sample_rows / n)
-    keys = df.select(key.alias("_k"))
-    sampled = keys.sample(fraction=fraction, seed=seed) if fraction < 1.0 else keys
-    threshold = max(1.0, min_share * fraction * n)
-    counts = sampled.where(F.col("_k").isNotNull()).groupBy("_k").count().where(F.col("count") >= threshold)
-    rows = counts.orderBy(F.col("count").desc()).limit(int(1 / min_share)).collect()
-    return [r["_k"] for r in rows]
-
-
-def skew_aware_lookup(
+    fraction = min(1.0, sample_rows / max(n, 1))
+    sampled = df.select(*keys).sample(fraction=fraction, seed=seed) if fraction < 1.0 else df.select(*keys)
+    counts = sampled.groupingSets([[F.col(k)] for k in keys], *keys).agg(F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("_rows"))
+    rows = counts.where(F.col("_rows") >= max(2.0, min_share * fraction * n)).collect()
+    # Bit i of the grouping id, from the left, is 0 where column i is grouped on.
+    everything = 2 ** len(keys) - 1
+    return {
+        k: [r[k] for r in rows if r["_set"] == everything - 2 ** (len(keys) - 1 - i) and r[k] is not None]
+        for i, k in enumerate(keys)
+    }
+
+
+def salted_lookup(
     left: DataFrame,
     right: DataFrame,
-    left_key: Column,
+    left_key: str,
     right_key: Column,
     columns: Sequence[str],
-    key_name: str,
-    min_share: float = 0.01,
-    max_hot_rows: int = 100_000,
+    hot: Sequence,
+    salts: int = 32,
 ) -> DataFrame:
-    """:func:`lookup` that splits off the left side's hot keys.
+    """:func:`lookup` whose hot and missing keys are spread over many tasks.
 
-    Lines of a hot key (say a shared guest account holding a third of all
-    sales) would all meet in one shuffle partition.  They are joined instead
-    against a broadcast of the right-hand rows of the hot keys only, whose
-    size is checked first; every other line takes the ordinary shuffle join.
-    The union holds exactly the rows of the plain left join.
+    Left rows with a key in ``hot`` get one of ``salts`` numbers, and the right rows of
+    these keys are repeated once per number, so every pair still meets exactly once.
+    Left rows without a key match nothing and are spread alike.  Right rows may be of
+    any size; nothing is broadcast here.
     """
-    keyed_left = left if key_name in left.columns else left.withColumn(key_name, left_key)
-    hot = hot_keys(keyed_left, F.col(key_name), min_share)
-    if not hot:
-        return lookup(keyed_left, right, F.col(key_name), right_key, columns, key_name=key_name)
-    keyed_right = right.select(right_key.alias(key_name), *[F.col(c) for c in columns])
-    right_hot = keyed_right.where(F.col(key_name).isin(hot))
-    if right_hot.limit(max_hot_rows + 1).count() > max_hot_rows:
-        return lookup(keyed_left, right, F.col(key_name), right_key, columns, key_name=key_name)
-    is_hot = F.coalesce(F.col(key_name).isin(hot), F.lit(False))
-    cold_part = keyed_left.where(~is_hot).join(keyed_right.where(~is_hot), key_name, "left")
-    hot_part = keyed_left.where(is_hot).join(F.broadcast(right_hot), key_name, "left")
-    return cold_part.unionByName(hot_part)
+    spread = F.pmod(F.xxhash64(*left.columns), F.lit(salts)).cast("int")
+    is_hot = F.col(left_key).isin(list(hot)) if hot else F.lit(False)
+    salted_left = left.withColumn("_salt", F.when(F.col(left_key).isNull() | is_hot, spread).otherwise(0))
+    salted_right = right.select(right_key.alias(left_key), *columns)
+    if hot:
+        every = F.sequence(F.lit(0), F.lit(salts - 1))
+        salted_right = salted_right.withColumn("_salt", F.explode(F.when(is_hot, every).otherwise(F.array(F.lit(0)))))
+    else:
+        salted_right = salted_right.withColumn("_salt", F.lit(0))
+    return salted_left.join(salted_right, [left_key, "_salt"], "left").drop("_salt")

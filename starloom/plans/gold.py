@@ -19,7 +19,7 @@ from starloom.functions.text import fold
 from starloom.operators.cleanse import prefer_source
 from starloom.operators.history import current_versions
 from starloom.operators.keys import number_rows
-from starloom.operators.lookup import broadcast_if_small, lookup, project, skew_aware_lookup
+from starloom.operators.lookup import broadcast_if_small, hot_keys, lookup, project, salted_lookup
 
 #: The category master has a few dozen rows; beyond this bound it is joined
 #: by shuffle instead of broadcast.
@@ -144,8 +144,8 @@ def fact_rows(
     the attributes they group on, so the published fact and every report share
     one plan shape: two left lookups over the sales scan.  Skewed keys (the
     guest account, the best seller) are split at runtime by adaptive
-    execution; with ``split_hot_keys`` they are also routed up front to a
-    size-checked broadcast join, which the published fact uses.
+    execution; with ``split_hot_keys``, which the published fact uses, they and the
+    lines without a key are spread over tasks up front.
     """
     lines = project(sales, {
         "order_number": "sls_ord_num",
@@ -158,10 +158,15 @@ def fact_rows(
         "quantity": "sls_quantity",
         "sales_amount": "sls_sales",
     })
-    join = skew_aware_lookup if split_hot_keys else lookup
-    with_cust = join(lines, customers, F.col("_cust_id"), F.col("customer_id"), list(customer_attrs), key_name="_fact_cust")
-    joined = join(with_cust, products, fold("_prd_key"), fold("product_number"), list(product_attrs), key_name="_fact_prod")
-    return joined.drop("_fact_cust", "_fact_prod", "_cust_id", "_prd_key")
+    lines = lines.withColumn("_prd_key", fold("_prd_key"))
+    if split_hot_keys:
+        hot = hot_keys(lines, ["_cust_id", "_prd_key"])
+        with_cust = salted_lookup(lines, customers, "_cust_id", F.col("customer_id"), list(customer_attrs), hot["_cust_id"])
+        joined = salted_lookup(with_cust, products, "_prd_key", fold("product_number"), list(product_attrs), hot["_prd_key"])
+    else:
+        with_cust = lookup(lines, customers, F.col("_cust_id"), F.col("customer_id"), list(customer_attrs), key_name="_cust_id")
+        joined = lookup(with_cust, products, F.col("_prd_key"), fold("product_number"), list(product_attrs), key_name="_prd_key")
+    return joined.drop("_cust_id", "_prd_key")
 
 
 def fact_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame, split_hot_keys: bool = True) -> DataFrame:

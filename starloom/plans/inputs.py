@@ -1,7 +1,7 @@
 """Build the layers a report or job starts from.
 
-A *source* is either a folder of raw Parquet tables or a :class:`Warehouse`.
-From a folder, every call composes lazy DataFrames over the raw scans
+A *source* is a folder of raw Parquet tables, a mapping from their names to
+DataFrames, or a :class:`Warehouse`.  From a folder, every call composes lazy DataFrames over the raw scans
 (nothing is cached between calls, so work grows with the tables).  From a
 warehouse, the published raw, cleaned and star-schema tables are read, so
 reports run on what the last refresh published.
@@ -10,7 +10,7 @@ reports run on what the last refresh published.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +22,15 @@ from starloom.plans.warehouse import Warehouse
 from starloom.schemas import RAW_SCHEMAS
 from starloom.sources.tables import read_table
 
-Source = Union[str, Warehouse]
+Source = Union[str, Warehouse, Mapping[str, DataFrame]]
 
 
 def raw_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One raw table (``feed_lines`` included) from a folder, or the published raw layer."""
     if isinstance(source, Warehouse):
         return source.read("bronze", name)
+    if isinstance(source, Mapping):
+        return source[name]
     return read_table(spark, source, name)
 
 

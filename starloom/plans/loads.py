@@ -7,8 +7,8 @@ rows, and publishes a layer only after all of its tables are written.
 from __future__ import annotations
 
 import datetime as _dt
-from contextlib import suppress
-from functools import reduce
+import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +17,12 @@ from pyspark.sql import types as T
 from starloom.plans import gold
 from starloom.plans import silver as silver_plans
 from starloom.plans.inputs import Source, cleaned_table, customer_dimension, product_dimension, raw_table
-from starloom.plans.warehouse import Warehouse, Written, new_run_id
-from starloom.schemas import FEEDS
-from starloom.session import warehouse_root
-from starloom.sources.csv import read_extracts
-from starloom.sources.feeds import feed_lines_of, file_kind, judge_lines, rejected_lines
+from starloom.functions.text import fold
+from starloom.plans.warehouse import BUCKET, Warehouse, Written, new_run_id
+from starloom.schemas import FEEDS, RAW_SCHEMAS, RAW_TABLES
+from starloom.session import stored, warehouse_root
+from starloom.sources.csv import read_lines
+from starloom.sources.feeds import file_kind, judge_delivery
 from starloom.sources.tables import read_table
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
@@ -46,6 +47,31 @@ def _clean(name: str, raw: DataFrame, as_of: _dt.date, loaded_at: _dt.datetime)
     }[name]()
 
 
+def in_buckets(table: str, raw: DataFrame) -> DataFrame:
+    """Add the bucket of each raw row where cleaning looks at several rows of a key.
+
+    Customers are cleaned per id and products per raw key, so a bucket holds whole
+    histories, in the raw table and in the cleaned one.  The other tables are cleaned
+    row by row and need no buckets.  ``starloom.warehouse.buckets`` sets their number
+    (16): about as many as the cleaned table has files of a good size.
+    """
+    keys = {"crm_cust_info": lambda: F.col("cst_id"), "crm_prd_info": lambda: F.coalesce(fold("prd_key"), F.lit("\0"))}
+    if table not in keys:
+        return raw
+    count = int(raw.sparkSession.conf.get("starloom.warehouse.buckets", "16"))
+    return raw.withColumn(BUCKET, F.concat(F.pmod(F.hash(keys[table]()), F.lit(count)), F.lit(f"-of-{count}")))
+
+
+def write_raw(wh: Warehouse, source: Source, run_id: str, tables: Sequence[str] = RAW_TABLES) -> dict[str, Written]:
+    """Copy raw tables into the warehouse."""
+    return {t: wh.write(run_id, "bronze", t, lambda counted, t=t: in_buckets(t, counted(raw_table(wh.spark, source, t)))) for t in tables}
+
+
+def clean_table(name: str, raw: DataFrame, as_of: _dt.date, loaded_at: _dt.datetime) -> DataFrame:
+    """The cleaned rows of one raw table, in buckets where it has any."""
+    return _clean(name, in_buckets(name, raw), as_of, loaded_at)
+
+
 def write_silver(
     wh: Warehouse,
     source: Source,
@@ -65,62 +91,60 @@ def write_silver(
             continue
 
         def build(counted, name=name):
-            return _clean(name, counted(raw_table(wh.spark, source, name)), as_of, loaded_at)
+            return clean_table(name, counted(raw_table(wh.spark, source, name)), as_of, loaded_at)
 
         done[name] = wh.write(run_id, "silver", name, build)
     return done
 
 
-def write_gold(wh: Warehouse, run_id: str, silver: dict[str, Written]) -> dict[str, Written]:
-    """Write the two dimensions and the fact from one set of cleaned tables.
+def write_gold(wh: Warehouse, run_id: str, silver: dict[str, Sequence[str]]) -> dict[str, Written]:
+    """Write the two dimensions and the fact from one set of cleaned tables, given as the folders of each.
 
     The fact is built from the dimension versions just written, so its keys
     refer to rows published in the same refresh.
     """
     done = wh.completed(run_id, "gold")
-    s = {name: wh.read_path(w.path) for name, w in silver.items()}
-    if "dim_customers" not in done:
-        done["dim_customers"] = wh.write(
-            run_id, "gold", "dim_customers",
-            lambda counted: gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
-            rows_read=silver["crm_cust_info"].rows_written,
-        )
-    if "dim_products" not in done:
-        done["dim_products"] = wh.write(
-            run_id, "gold", "dim_products",
-            lambda counted: gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
-            rows_read=silver["crm_prd_info"].rows_written,
-        )
-    if "fact_sales" not in done:
-        dc = wh.read_path(done["dim_customers"].path)
-        dp = wh.read_path(done["dim_products"].path)
-        done["fact_sales"] = wh.write(
-            run_id, "gold", "fact_sales",
-            lambda counted: gold.fact_sales(s["crm_sales_details"], dc, dp),
-            rows_read=silver["crm_sales_details"].rows_written,
-        )
+    s = {name: wh.read_path(*paths, layer="silver", table=name) for name, paths in silver.items()}
+    builds = {
+        "dim_customers": lambda counted: gold.dim_customers(counted(s["crm_cust_info"]), s["erp_cust_az12"], s["erp_loc_a101"]),
+        "dim_products": lambda counted: gold.dim_products(counted(s["crm_prd_info"]), s["erp_px_cat_g1v2"]),
+        "fact_sales": lambda counted: gold.fact_sales(
+            counted(s["crm_sales_details"]), *(wh.read_path(done[d].path, layer="gold", table=d) for d in ("dim_customers", "dim_products"))
+        ),
+    }
+    for name, build in builds.items():
+        if name not in done:
+            done[name] = wh.write(run_id, "gold", name, build)
     return done
 
 
+def folders(written: dict[str, Written]) -> dict[str, list[str]]:
+    """Table name -> folders that hold its rows."""
+    return {name: list(w.parts) for name, w in written.items()}
+
+
 def refresh(
     spark: SparkSession,
     source: Source,
     root: str | None = None,
     run_id: str | None = None,
     as_of: _dt.date = silver_plans.DEFAULT_AS_OF,
+    raw: dict[str, Written] | None = None,
 ) -> tuple[Warehouse, str]:
     """Run (or resume) a full warehouse refresh: cleaned layer, then star schema.
 
     ``source`` is a folder of raw tables or a warehouse with a loaded raw layer.
-    Each layer is published after all its tables are written.  Passing the
-    id of an interrupted run resumes it: tables already written are reused.
+    All tables are published together once the last one is written, with those of
+    ``raw`` if the run has loaded any.  Passing the id of an interrupted run resumes
+    it: tables already written are reused.
     """
     wh = Warehouse(spark, root)
     run_id = run_id or new_run_id()
-    silver = write_silver(wh, source, run_id, as_of)
-    wh.publish(run_id, "silver", silver)
-    gold_written = write_gold(wh, run_id, silver)
-    wh.publish(run_id, "gold", gold_written)
+    if raw:
+        source = {name: wh.read_path(*w.parts, layer="bronze", table=name) for name, w in raw.items()}
+    silver = folders(write_silver(wh, source, run_id, as_of))
+    star = folders(write_gold(wh, run_id, silver))
+    wh.publish_paths(run_id, {**({"bronze": folders(raw)} if raw else {}), "silver": silver, "gold": star})
     return wh, run_id
 
 
@@ -209,98 +233,104 @@ DELIVERY_SCHEMA = T.StructType([
     T.StructField("loaded", T.LongType()),
     T.StructField("rejected", T.LongType()),
     T.StructField("status", T.StringType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("seconds", T.DoubleType()),
 ])
+OUTCOME_COLUMNS = ("source_file", "feed", "data_lines", "loaded", "rejected", "status")
 
 
-def delivery_outcomes(lines: DataFrame, max_rejects: int = 10) -> DataFrame:
-    """Per delivered file: feed, data lines, accepted and rejected lines, and status.
+def delivery_outcomes(files: DataFrame, judged: DataFrame, max_rejects: int = 10) -> DataFrame:
+    """Per delivered file: feed, data lines, accepted and rejected lines, status and error.
 
-    A file with more than ``max_rejects`` rejected lines fails and loads
-    nothing.
+    ``judged`` holds the files' lines as :func:`starloom.sources.feeds.judge_delivery`
+    gives them.  A file with more than ``max_rejects`` rejected lines fails and loads
+    nothing, and so does a file whose name fits no feed.
     """
-    judged = None
-    for feed in FEEDS:
-        part = judge_lines(feed_lines_of(lines, feed), feed).select(
-            "source_file", F.lit(feed.kind).alias("feed"), "reason"
-        )
-        judged = part if judged is None else judged.unionByName(part)
-    counted = judged.groupBy(F.col("source_file").alias("_file")).agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
-        F.count("reason").alias("rejected"),
-    )
+    counted = judged.groupBy("source_file").agg(F.count(F.lit(1)).alias("data_lines"), F.count("reason").alias("rejected"))
     # A file that holds only its header has no data line but still has an outcome.
-    files = lines.select("source_file", file_kind(F.col("source_file")).alias("feed")).where("feed is not null").distinct()
-    per_file = files.join(counted, F.col("source_file") == F.col("_file"), "left").na.fill(0, ["data_lines", "accepted", "rejected"])
-    failed = F.col("rejected") > max_rejects
+    per_file = files.join(counted, "source_file", "left").na.fill(0, ["data_lines", "rejected"]).withColumn("feed", file_kind(F.col("source_file")))
+    error = F.when(F.col("feed").isNull(), "the name fits no feed").when(
+        F.col("rejected") > max_rejects, F.concat("rejected", F.lit(f" rejected lines exceed the limit of {max_rejects}"))
+    )
     return per_file.select(
         "source_file", "feed", "data_lines",
-        F.when(failed, F.lit(0).cast("long")).otherwise(F.col("accepted")).alias("loaded"),
-        "rejected",
-        F.when(failed, "failed").otherwise("loaded").alias("status"),
+        F.when(error.isNotNull(), F.lit(0)).otherwise(F.col("data_lines") - F.col("rejected")).cast("long").alias("loaded"),
+        "rejected", F.when(error.isNotNull(), "failed").otherwise("loaded").alias("status"), error.alias("error"),
     )
 
 
-def write_bronze(wh: Warehouse, lines: DataFrame, run_id: str, max_rejects: int = 10) -> DataFrame:
-    """Load accepted lines of every non-failed file into the typed raw tables.
+def write_feeds(wh: Warehouse, files: DataFrame, lines: DataFrame, run_id: str, max_rejects: int = 10) -> tuple[dict[str, Written], DataFrame]:
+    """Write a typed raw table for every feed with a loaded file, and all rejected lines; publish nothing.
 
-    A feed whose files all fail keeps its published table.  Rejected lines
-    go to a ``feed_rejects`` table, and one outcome row per file is appended
-    to the delivery log.  Returns the outcome rows of this run.
+    Each line is judged once.  When the tables are written, the delivery log gets one row
+    per file: its outcome, any error, and the seconds from the start until its feed was done.
+    Returns what was written and this run's log rows.
     """
-    outcomes_path = f"{wh.root}/_deliveries"
-    outcomes = delivery_outcomes(lines, max_rejects).withColumn("run_id", F.lit(run_id))
-    outcomes.select(*DELIVERY_SCHEMA.fieldNames()).write.mode("append").parquet(outcomes_path)
-    mine = wh.spark.read.schema(DELIVERY_SCHEMA).parquet(outcomes_path).where(F.col("run_id") == run_id)
-    loaded_files = mine.where(F.col("status") == "loaded").select("source_file", "feed")
+    begun = time.perf_counter()
+    judged = judge_delivery(lines)
+    outcomes = stored(delivery_outcomes(files, judged, max_rejects))
+    loaded = outcomes.where("status = 'loaded'").select("source_file", "feed")
+    found = {r["feed"] for r in loaded.select("feed").distinct().collect()}
     written: dict[str, Written] = {}
+    seconds = F.lit(time.perf_counter() - begun)
     for feed in FEEDS:
-        if not loaded_files.where(F.col("feed") == feed.kind).limit(1).count():
-            continue
+        if feed.kind in found:
 
-        def build(counted, feed=feed):
-            judged = judge_lines(feed_lines_of(counted(lines), feed), feed)
-            ok = judged.where(F.col("reason").isNull()).join(loaded_files.select("source_file"), "source_file", "left_semi")
-            return ok.select(*feed.columns)
+            def build(counted, feed=feed):
+                rows = judged.where((F.col("feed") == feed.kind) & F.col("reason").isNull()).join(loaded.select("source_file"), "source_file", "left_semi")
+                return in_buckets(feed.table, counted(rows).select(f"{feed.table}.*"))
 
-        written[feed.table] = wh.write(run_id, "bronze", feed.table, build)
-    written["feed_rejects"] = wh.write(run_id, "bronze", "feed_rejects", lambda counted: rejected_lines(lines))
+            written[feed.table] = wh.write(run_id, "bronze", feed.table, build)
+            seconds = F.when(F.col("feed") == feed.kind, time.perf_counter() - begun).otherwise(seconds)
+    rejects = judged.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
+    written["feed_rejects"] = wh.write(run_id, "bronze", "feed_rejects", lambda counted: rejects)
+    log = f"{wh.root}/_deliveries"
+    timed = outcomes.withColumns({"run_id": F.lit(run_id), "seconds": seconds})
+    timed.select(*DELIVERY_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(log)
+    return written, wh.spark.read.schema(DELIVERY_SCHEMA).parquet(log).where(F.col("run_id") == run_id)
+
+
+def write_bronze(wh: Warehouse, lines: DataFrame, run_id: str, max_rejects: int = 10) -> DataFrame:
+    """Replace the raw tables by the accepted lines of all delivered files that did not fail.
+
+    A feed whose files all fail keeps its published table.  Returns one outcome row per file.
+    """
+    files = lines.where(file_kind(F.col("source_file")).isNotNull()).select("source_file").distinct()
+    written, outcomes = write_feeds(wh, files, lines, run_id, max_rejects)
     wh.publish(run_id, "bronze", written)
-    return mine.drop("run_id")
+    return outcomes.select(*OUTCOME_COLUMNS)
 
 
-def load_bronze_files(
-    spark: SparkSession, source_root: str, root: str | None = None, run_id: str | None = None, max_rejects: int = 10
-) -> tuple[Warehouse, str]:
-    """Load the six CSV extracts below ``source_root`` into published raw tables.
+def load_bronze_files(wh: Warehouse, folder: str, run_id: str | None = None, max_rejects: int = 10) -> DataFrame:
+    """Load all CSV files below ``folder`` into published raw tables; one outcome row per file.
 
-    A feed with more than ``max_rejects`` rejected lines is not loaded: its
-    write fails with the count in the audit log and its previous raw table stays
-    published; the other feeds load.  All rejected lines are kept, with their
-    reason, in the raw table ``feed_rejects``.
+    The file's name tells its feed.  A feed's table is replaced by the accepted rows of all
+    its loaded files; where none loaded, it stays as it is.  Rejected lines go to the raw
+    table ``feed_rejects`` with their file, line number and reason.
     """
-    wh = Warehouse(spark, root)
     run_id = run_id or new_run_id()
-    written = wh.completed(run_id, "bronze")
-    extracts = read_extracts(spark, source_root)
-    for table, (rows, rejects) in extracts.items():
-        if table in written:
-            continue
-        bad = rejects.count()
-        if bad > max_rejects:
+    written, outcomes = write_feeds(wh, *read_lines(wh.spark, folder), run_id, max_rejects)
+    wh.publish(run_id, "bronze", written)
+    return outcomes.select(*OUTCOME_COLUMNS)
 
-            def refuse(counted, table=table, bad=bad):
-                raise ValueError(f"{table}: {bad} rejected lines exceed the limit of {max_rejects}")
 
-            with suppress(ValueError):
-                wh.write(run_id, "bronze", table, refuse)
-            continue
-        written[table] = wh.write(run_id, "bronze", table, lambda counted, rows=rows: counted(rows).drop("source_file"))
-    if "feed_rejects" not in written:
-        every = [r.select("source_file", F.lit(None).cast("long").alias("line_no"), "line", "reason") for _, r in extracts.values()]
-        written["feed_rejects"] = wh.write(run_id, "bronze", "feed_rejects", lambda counted: reduce(DataFrame.unionByName, every))
-    wh.publish(run_id, "bronze", written)
-    return wh, run_id
+def refresh_from_files(
+    spark: SparkSession, folder: str, root: str | None = None, max_rejects: int = 10, as_of: _dt.date = silver_plans.DEFAULT_AS_OF
+) -> tuple[Warehouse, str]:
+    """Build the whole warehouse from the CSV files below ``folder``.
+
+    Raw, cleaned and published tables are written in turn and published by one append,
+    so a fault in any of them leaves the former publication in place.  A feed without
+    a loaded file keeps its raw table, or gets an empty one.
+    """
+    wh, run_id = Warehouse(spark, root), new_run_id()
+    written, _ = write_feeds(wh, *read_lines(spark, folder), run_id, max_rejects)
+    present = wh.current("bronze")
+    for table, schema in RAW_SCHEMAS.items():
+        if table not in written:
+            kept = wh.read("bronze", table) if table in present else spark.createDataFrame([], schema)
+            written[table] = wh.write(run_id, "bronze", table, lambda counted, kept=kept, table=table: in_buckets(table, kept))
+    return refresh(spark, wh, wh.root, run_id, as_of, raw=written)
 
 
 def load_bronze(spark: SparkSession, source_dir: str, max_rejects: int = 10) -> DataFrame:
@@ -315,6 +345,7 @@ __all__ = [
     "load_audit",
     "load_bronze",
     "load_bronze_files",
+    "refresh_from_files",
     "load_silver",
     "published_customers",
     "published_products",

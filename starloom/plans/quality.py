@@ -25,8 +25,8 @@ from starloom.operators.cleanse import repaired_amount, repaired_price
 from starloom.operators.graph import bipartite_components
 from starloom.operators.profile import column_profile, repeat_summary, union_all
 from starloom.plans import gold
-from starloom.plans.inputs import cleaned, cleaned_table, raw, raw_table
-from starloom.plans.silver import DEFAULT_AS_OF, SALES_DATES, clean_locations
+from starloom.plans.inputs import cleaned, cleaned_table, customer_dimension_rows, product_dimension_rows, raw, raw_table
+from starloom.plans.silver import DEFAULT_AS_OF, SALES_DATES, clean_locations, clean_sales
 
 
 def duplicate_customer_records(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -300,3 +300,27 @@ def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.col("prd_cost") - F.col("prev_cost")).alias("change"),
         F.when(F.col("prev_cost") != 0, (F.col("prd_cost") - F.col("prev_cost")) / F.col("prev_cost")).alias("change_pct"),
     )
+
+
+def sales_layer_reconciliation(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Lines and revenue per order year in the raw, cleaned and published layer.
+
+    The fact's totals follow from how often each customer id and product number occurs in
+    the dimensions, so its multiplied rows are never built.  Lines are summed per key
+    first, so a key with very many lines is one row in the joins.
+    """
+    raw = raw_table(spark, source_dir, "crm_sales_details").withColumn("_raw", F.col("sls_sales"))
+    lines = clean_sales(raw).select(F.year("sls_order_dt").alias("order_year"), "sls_cust_id", fold("sls_prd_key").alias("_number"), "_raw", "sls_sales")
+    summed = lines.groupBy("order_year", "sls_cust_id", "_number").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("_raw").cast("long")).alias("raw"), F.sum(F.col("sls_sales").cast("long")).alias("cleaned")
+    )
+    customers = customer_dimension_rows(spark, source_dir, as_of).groupBy(F.col("customer_id").alias("sls_cust_id")).agg(F.count(F.lit(1)).alias("k"))
+    products = product_dimension_rows(spark, source_dir).groupBy(fold("product_number").alias("_number")).agg(F.count(F.lit(1)).alias("m"))
+    matched = summed.join(customers, "sls_cust_id", "left").join(products, "_number", "left").na.fill(1, ["k", "m"]).na.fill(0, ["raw", "cleaned"])
+    times = F.col("k") * F.col("m")
+    return matched.groupBy("order_year").agg(
+        F.sum("lines").alias("lines"), F.sum("raw").alias("raw_amount"), F.sum("cleaned").alias("cleaned_amount"),
+        F.sum(F.col("lines") * times).alias("fact_rows"), F.sum(F.col("cleaned") * times).alias("fact_amount"),
+        F.sum(F.when(F.col("k") > 1, F.col("lines")).otherwise(0)).alias("several_customers"),
+        F.sum(F.when(F.col("m") > 1, F.col("lines")).otherwise(0)).alias("several_products"),
+    )

@@ -51,6 +51,13 @@ SILVER_TABLES = (
 )
 
 
+def decode_customers(df: DataFrame, unknown: str = UNKNOWN_AS_WRITTEN) -> DataFrame:
+    """Customer records with names trimmed and codes decoded."""
+    df = trim_columns(df, ["cst_firstname", "cst_lastname"])
+    df = decode_column(df, "cst_marital_status", MARITAL_STATUS, unknown)
+    return decode_column(df, "cst_gndr", CUSTOMER_GENDER, unknown)
+
+
 def clean_customers(
     raw: DataFrame,
     loaded_at: _dt.datetime | None = None,
@@ -59,10 +66,7 @@ def clean_customers(
     """One record per ``cst_id``: newest by create date, names trimmed, codes decoded."""
     df = drop_null_keys(raw, ["cst_id"])
     df = latest_per_key(df, ["cst_id"], "cst_create_date")
-    df = trim_columns(df, ["cst_firstname", "cst_lastname"])
-    df = decode_column(df, "cst_marital_status", MARITAL_STATUS, unknown)
-    df = decode_column(df, "cst_gndr", CUSTOMER_GENDER, unknown)
-    return stamp_load_time(df, loaded_at)
+    return stamp_load_time(decode_customers(df, unknown), loaded_at)
 
 
 def clean_products(
@@ -148,4 +152,5 @@ __all__ = [
     "clean_locations",
     "clean_products",
     "clean_sales",
+    "decode_customers",
 ]

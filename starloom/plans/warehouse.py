@@ -26,12 +26,18 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from starloom.schemas import DECLARED_SCHEMAS, require_declared
 from starloom.session import warehouse_root
 
+#: Column that spreads a table's rows over folders; it is not part of the table.
+BUCKET = "bucket"
+
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("layer", T.StringType()),
@@ -68,6 +74,8 @@ class Written:
     path: str
     rows_read: int | None
     rows_written: int
+    #: Folders to publish: one per bucket, or just the path.
+    parts: tuple[str, ...] = ()
 
 
 class Warehouse:
@@ -83,7 +91,9 @@ class Warehouse:
 
     # -- logs -----------------------------------------------------------
     def _append(self, rows: list[tuple], schema: T.StructType, folder: str) -> None:
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{folder}")
+        # Arrow tables become rows without a Python worker, which costs more than these few rows.
+        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+        self.spark.createDataFrame(table, schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{folder}")
 
     def _log(self, folder: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
@@ -114,7 +124,8 @@ class Warehouse:
         )
         done: dict[str, Written] = {}
         for r in sorted(rows, key=lambda r: r["started_at"]):
-            done[r["table_name"]] = Written(layer, r["table_name"], r["path"], r["rows_read"], r["rows_written"])
+            parts = self._parts(r["path"])
+            done[r["table_name"]] = Written(layer, r["table_name"], r["path"], r["rows_read"], r["rows_written"], parts)
         return done
 
     def write(
@@ -142,8 +153,16 @@ class Warehouse:
             return source
 
         try:
-            build(counted).write.parquet(path)
-            rows_written = self.spark.read.parquet(path).count()
+            rows = build(counted)
+            require_declared(layer, table, rows.drop(BUCKET).schema)
+            if BUCKET in rows.columns:
+                rows.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
+                if not self._files(path):  # a file without rows keeps the columns
+                    rows.drop(BUCKET).limit(0).write.mode("append").parquet(path)
+            else:
+                rows.write.parquet(path)
+            parts = self._parts(path)
+            rows_written = self.spark.read.option("recursiveFileLookup", True).schema(rows.drop(BUCKET).schema).parquet(path).count()
             if rows_read is None and inputs:
                 rows_read = sum(src.count() for src in inputs)
         except Exception as exc:
@@ -151,16 +170,27 @@ class Warehouse:
                         started, time.perf_counter() - t0)
             raise
         self.record(run_id, layer, table, path, rows_read, rows_written, "ok", None, started, time.perf_counter() - t0)
-        return Written(layer, table, path, rows_read, rows_written)
+        return Written(layer, table, path, rows_read, rows_written, parts)
+
+    def _files(self, path: str) -> list[str]:
+        """Files of a write."""
+        return self.spark.read.option("recursiveFileLookup", True).text(path).inputFiles()
+
+    def _parts(self, path: str) -> tuple[str, ...]:
+        """The bucket folders of a write, or its whole folder if it has none."""
+        buckets = {f.rsplit("/", 1)[0].rsplit("/", 1)[1] for f in self._files(path) if f"/{BUCKET}=" in f}
+        return tuple(f"{path}/{b}" for b in sorted(buckets)) or (path,)
 
-    def read_path(self, *paths: str) -> DataFrame:
-        """The rows of one or more writes of a table."""
-        return self.spark.read.parquet(*paths)
+    def read_path(self, *paths: str, layer: str = "", table: str = "") -> DataFrame:
+        """The rows of one or more writes of a table, with its declared columns if it has any."""
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        declared = DECLARED_SCHEMAS.get(layer, {}).get(table)
+        return (reader.schema(declared) if declared else reader).parquet(*paths)
 
     # -- publication ----------------------------------------------------
     def publish(self, run_id: str, layer: str, written: dict[str, Written]) -> None:
         """Make ``written`` the current version of every table of ``layer`` in one append."""
-        self.publish_paths(run_id, {layer: {name: [w.path] for name, w in written.items()}})
+        self.publish_paths(run_id, {layer: {name: list(w.parts) for name, w in written.items()}})
 
     def publish_paths(self, run_id: str, layers: dict[str, dict[str, list[str]]]) -> None:
         """Publish tables of several layers, each made of one or more writes, in one append."""
@@ -196,7 +226,7 @@ class Warehouse:
             self._state = self.newest()
         if table not in self._state.get(layer, {}):
             raise LookupError(f"{layer}.{table} has not been published")
-        return self.read_path(*self._state[layer][table])
+        return self.read_path(*self._state[layer][table], layer=layer, table=table)
 
     def register_views(self, layer: str) -> None:
         """Point ``<layer>.<table>`` views of the session catalog at the published versions."""

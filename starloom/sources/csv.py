@@ -1,62 +1,46 @@
-"""Read delivered CSV files from storage into a feed's typed table.
-
-Spark's CSV reader splits the files across tasks and drops each file's
-header line; every other line is read whole (the separator option is a
-character that never occurs, quoting is off) and judged by the same
-column rules as delivered lines (:mod:`starloom.sources.feeds`).  The
-reader skips blank lines itself, and file splits carry no line numbers, so
-rows read this way have ``line_no`` NULL and no ``empty`` rejects.
+"""Read delivered CSV files from storage, with line numbers.
+
+Spark splits large files across tasks, so a task does not know how many lines
+stand before its part.  Each line first gets a number within its split; the
+counts of the splits before it then give its number in the file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.schemas import FEEDS, Feed
-from starloom.sources.feeds import judge_lines
-
-#: Locations of the six extracts below a source folder, as the source system lays them out.
-FEED_FILES = {
-    "cust_info": "source_crm/cust_info.csv",
-    "prd_info": "source_crm/prd_info.csv",
-    "sales_details": "source_crm/sales_details.csv",
-    "CUST_AZ12": "source_erp/CUST_AZ12.csv",
-    "LOC_A101": "source_erp/LOC_A101.csv",
-    "PX_CAT_G1V2": "source_erp/PX_CAT_G1V2.csv",
-}
-
-
-def read_lines(spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8") -> DataFrame:
-    """Data lines of CSV files (headers dropped) as ``source_file``, ``line_no`` (NULL), ``line``."""
-    raw = (
-        spark.read.option("header", True)
-        .option("sep", "\u0001")
-        .option("quote", "")
-        .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "\u0002")
-        .schema("line string")
-        .csv(paths)
-    )
-    return raw.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.lit(None).cast("long").alias("line_no"),
-        F.coalesce(F.col("line"), F.lit("")).alias("line"),
-    )
-
-
-def read_feed(spark: SparkSession, paths: str | list[str], feed: Feed) -> tuple[DataFrame, DataFrame]:
-    """Typed accepted rows and rejected lines (with reason) of one feed's files."""
-    judged = judge_lines(read_lines(spark, paths), feed, has_header_rows=False)
-    rows = judged.where(F.col("reason").isNull()).select("source_file", *feed.columns)
-    rejects = judged.where(F.col("reason").isNotNull()).select("source_file", "line", "reason")
-    return rows, rejects
-
-
-def read_extracts(spark: SparkSession, source_root: str) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """All six extracts below ``source_root``, keyed by raw table name."""
-    root = source_root.rstrip("/")
-    return {feed.table: read_feed(spark, f"{root}/{FEED_FILES[feed.kind]}", feed) for feed in FEEDS}
+from starloom.operators.lookup import broadcast_if_small
+from starloom.session import stored
+
+#: Beyond this many splits, their line counts are joined by shuffle instead of broadcast.
+SPLIT_BROADCAST_ROWS = 500_000
+
+
+def _below(folder: str, path: Column) -> Column:
+    """A file's path relative to ``folder``."""
+    root = urlparse(folder).path.rstrip("/") + "/"
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.substring(plain, F.locate(root, plain) + len(root), F.length(plain))
+
+
+def read_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """All files below ``folder``, empty ones included, and their lines.
+
+    Files have the column ``source_file``, the path below ``folder``; lines also have
+    ``line_no`` (from 1, headers included) and ``line``.  Lines end at a line feed; text after
+    the last one is a line unless it is empty.
+    """
+    text = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    files = spark.createDataFrame([(f,) for f in text.inputFiles()], "path string").select(_below(folder, F.col("path")).alias("source_file"))
+    read = stored(text.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"),
+    ))
+    splits = read.groupBy("path", "split").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("path", "split", (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    lines = read.join(broadcast_if_small(stored(starts), SPLIT_BROADCAST_ROWS), ["path", "split"])
+    return files, lines.select(_below(folder, F.col("path")).alias("source_file"), (F.col("id") + F.col("shift")).alias("line_no"), "line")

@@ -16,11 +16,14 @@ The first reason that applies is kept; accepted lines carry typed columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.schemas import FEEDS, STRING_WIDTH, Feed
+from starloom.session import stored
 
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -59,12 +62,11 @@ def _parse(value: Column, dtype: T.DataType) -> Column:
     return value
 
 
-def judge_lines(lines: DataFrame, feed: Feed, has_header_rows: bool = True) -> DataFrame:
+def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Data lines of one feed with ``reason`` (NULL when accepted) and the typed columns.
 
     Input columns: ``source_file``, ``line_no``, ``line``.  Header lines
-    (``line_no = 1``) are excluded unless the reader already dropped them
-    (``has_header_rows=False``).
+    (``line_no = 1``) are excluded.
     """
     text = line_text(F.col("line"))
     fields = F.split(text, ",", -1)
@@ -86,8 +88,23 @@ def judge_lines(lines: DataFrame, feed: Feed, has_header_rows: bool = True) -> D
         .when(any_long, "too_long")
         .when(any_bad, "type")
     )
-    data = lines.where(F.col("line_no") > 1) if has_header_rows else lines
-    return data.select("source_file", "line_no", "line", reason.alias("reason"), *values)
+    return lines.where(F.col("line_no") > 1).select("source_file", "line_no", "line", reason.alias("reason"), *values)
+
+
+def judge_delivery(lines: DataFrame) -> DataFrame:
+    """Data lines of all feeds, each judged once and kept in the shared checkpoint folder.
+
+    ``feed`` is the file's kind, NULL for files of no kind.  Every line fills the struct
+    column named like its feed's raw table; rejected ones have a ``reason``.
+    """
+    kind = file_kind(F.col("source_file"))
+    unknown = lines.where(kind.isNull() & (F.col("line_no") > 1))
+    parts = [unknown.select("source_file", F.lit(None).cast("string").alias("feed"), "line_no", "line", F.lit(None).cast("string").alias("reason"))]
+    for feed in FEEDS:
+        judged = judge_lines(feed_lines_of(lines, feed), feed)
+        row = F.struct(*feed.columns).alias(feed.table)
+        parts.append(judged.select("source_file", F.lit(feed.kind).alias("feed"), "line_no", "line", "reason", row))
+    return stored(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
 
 
 def feed_lines_of(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-from starloom.schemas import RAW_SCHEMAS
+from starloom.plans.sql import statement
+from starloom.schemas import FEEDS, RAW_SCHEMAS
 
 TABLES = (*RAW_SCHEMAS, "feed_lines")
 
@@ -21,6 +22,22 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def delivered_duck(source_dir: str) -> duckdb.DuckDBPyConnection:
+    """The raw tables with the accepted delivered rows beside the present ones.
+
+    A delivered category master replaces the present one.
+    """
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW feed_lines AS SELECT * FROM read_parquet('{source_dir}/feed_lines.parquet')")
+    for feed in FEEDS:
+        delivered = f"SELECT {', '.join(feed.columns)} FROM ({statement('judged_' + feed.kind.lower())}) WHERE reason IS NULL"
+        present = f"SELECT {', '.join(feed.columns)} FROM read_parquet('{source_dir}/{feed.table}.parquet')"
+        if feed.kind == "PX_CAT_G1V2":
+            present += f" WHERE NOT EXISTS ({delivered})"
+        con.execute(f"CREATE TABLE {feed.table} AS {present} UNION ALL {delivered}")
+    return con
+
+
 def _norm(v, digits: int):
     if v is None:
         return None

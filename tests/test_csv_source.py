@@ -1,92 +1,104 @@
-"""Reading CSV extract files: round trip of a raw table and the reject rules."""
+"""Loading CSV files from storage: line numbers, faults, and the warehouse built from them."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-from starloom.schemas import FEED_BY_KIND
-from starloom.sources.csv import read_feed
-from tests.compare import normalise
-
-
-def _write(path: str, text: str) -> str:
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w", encoding="utf-8", newline="") as fh:
-        fh.write(text)
-    return path
-
-
-def test_reject_cases(spark):
-    # Made-up customer extract: header, two good rows, then four bad ones
-    # (text in an integer field, a short row, a long row, a 51-character name).
-    folder = tempfile.mkdtemp(prefix="csv-")
-    text = (
-        "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date\r\n"
-        "1,CX1, Ana ,Lee,M,F,2020-01-01\r\n"
-        '2,CX2,"Bo",,S,,\r\n'
-        "x3,CX3,Cy,Dee,M,M,2020-01-01\r\n"
-        "4,CX4,Di\r\n"
-        "5,CX5,Ed,Fa,M,M,2020-01-01,extra\r\n"
-        "6,CX6," + "n" * 51 + ",Gu,S,F,2020-01-01\r\n"
-    )
-    path = _write(f"{folder}/source_crm/cust_info.csv", text)
-    rows, rejects = read_feed(spark, path, FEED_BY_KIND["cust_info"])
-    got = sorted((r["cst_id"], r["cst_firstname"], r["cst_lastname"]) for r in rows.collect())
-    assert got == [(1, " Ana ", "Lee"), (2, '"Bo"', None)]
-    reasons = sorted(r["reason"] for r in rejects.collect())
-    assert reasons == ["field_count", "field_count", "too_long", "type"]
-
-
-def test_round_trip_of_a_raw_table(spark, small_dir):
-    folder = tempfile.mkdtemp(prefix="csv-")
-    table = spark.read.parquet(f"{small_dir}/erp_loc_a101.parquet")
-    lines = ["cid,cntry"] + [
-        ",".join("" if v is None else v for v in (r["cid"], r["cntry"])) for r in table.collect()
-    ]
-    path = _write(f"{folder}/source_erp/LOC_A101.csv", "\n".join(lines) + "\n")
-    rows, rejects = read_feed(spark, path, FEED_BY_KIND["LOC_A101"])
-    # Empty strings come back as NULL, the way the extract format defines them.
-    expected = [(None if r[0] == "" else r[0], None if r[1] == "" else r[1]) for r in table.collect()]
-    assert rejects.count() == 0
-    assert normalise([(r["cid"], r["cntry"]) for r in rows.collect()]) == normalise(expected)
-
-
-def test_bronze_load_from_files_then_full_refresh(spark, small_dir):
-    from starloom.plans import loads
-    from starloom.schemas import RAW_SCHEMAS
-
-    folder = tempfile.mkdtemp(prefix="extracts-")
-    paths = {
-        "crm_cust_info": "source_crm/cust_info.csv",
-        "crm_prd_info": "source_crm/prd_info.csv",
-        "crm_sales_details": "source_crm/sales_details.csv",
-        "erp_cust_az12": "source_erp/CUST_AZ12.csv",
-        "erp_loc_a101": "source_erp/LOC_A101.csv",
-        "erp_px_cat_g1v2": "source_erp/PX_CAT_G1V2.csv",
+import pytest
+from pyspark.sql import functions as F
+
+from starloom.plans import loads
+from starloom.plans.warehouse import Warehouse
+from starloom.schemas import RAW_SCHEMAS
+from starloom.sources.csv import read_lines
+
+
+@pytest.fixture()
+def folder():
+    return tempfile.mkdtemp(prefix="csv-")
+
+
+def _write(folder: str, files: dict[str, str]) -> None:
+    for name, text in files.items():
+        path = f"{folder}/{name}"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+
+
+def test_lines_are_numbered_across_splits(spark, folder):
+    files = {
+        "a/long name+1.csv": "".join(f"line {i}\n" + "\n" * (i % 7 == 0) for i in range(5000)),
+        "a/b/open.csv": "\ufeffh\r\nx\ry\n\nlast", "empty.csv": "", "feeds.csv": "\n\n",
+    }
+    _write(folder, files)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    try:
+        names, lines = read_lines(spark, folder)
+        found = {r.source_file: {} for r in names.collect()}
+        for r in lines.collect():
+            found[r.source_file][r.line_no] = r.line
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for name, text in files.items():
+        expected = text.removesuffix("\n").split("\n") if text else []
+        assert [found[name][i + 1].lstrip("\ufeff") for i in range(len(found[name]))] == [t.lstrip("\ufeff") for t in expected]
+    assert set(found) == set(files)
+
+
+# Files made up for the test: good lines, every fault, a header alone, an empty file, and a file with too many faults.
+FILES = {
+    "new/source_crm/cust_info_1.csv": "header\n1,CX1, Ana ,Lee,M,F,2020-01-01\n\nx,CX3,Cy,Dee,M,M,2020-01-01\n2,CX2,Ger\rmany,,S,,\r\n4,CX4\n"
+    f"5,CX5,{'n' * 51},Gu,S,F,2020-01-01",
+    "new/source_crm/cust_info_2.csv": "header\n7,CX7,Bo,,S,,\n",
+    "new/source_crm/prd_info_1.csv": "header\n",
+    "new/source_erp/LOC_A101.csv": "CID,CNTRY\r\n" + "bad\r\n" * 3,
+    "new/source_erp/CUST_AZ12.csv": "",
+    "new/notes.csv": "a\nb\n",
+}
+
+
+def test_files_load_one_by_one(spark, folder):
+    _write(folder, FILES)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    found = {r.source_file.split("/")[-1]: tuple(r)[1:] for r in loads.load_bronze_files(wh, folder, "20240101T000000-a", max_rejects=4).collect()}
+    assert found == {
+        "cust_info_1.csv": ("cust_info", 6, 2, 4, "loaded"), "cust_info_2.csv": ("cust_info", 1, 1, 0, "loaded"),
+        "prd_info_1.csv": ("prd_info", 0, 0, 0, "loaded"), "LOC_A101.csv": ("LOC_A101", 3, 0, 3, "loaded"),
+        "CUST_AZ12.csv": ("CUST_AZ12", 0, 0, 0, "loaded"), "notes.csv": (None, 1, 0, 0, "failed"),
+    }
+    customers = {r.cst_id: r.cst_firstname for r in wh.read("bronze", "crm_cust_info").collect()}
+    assert customers == {1: " Ana ", 2: "Ger\rmany", 7: "Bo"}
+    rejects = {(r.source_file.split("/")[-1], r.line_no, r.reason) for r in wh.read("bronze", "feed_rejects").collect()}
+    assert rejects == {("cust_info_1.csv", 3, "empty"), ("cust_info_1.csv", 4, "type"), ("cust_info_1.csv", 6, "field_count"),
+                       ("cust_info_1.csv", 7, "too_long"), *(("LOC_A101.csv", i, "field_count") for i in (2, 3, 4))}
+    log = spark.read.parquet(f"{wh.root}/_deliveries")
+    assert log.where("seconds > 0").count() == len(FILES)
+    assert log.where("status = 'failed' and error is not null").count() == 1
+
+    # A second delivery whose customer files all fail keeps the customers; its product file replaces the table.
+    again = tempfile.mkdtemp(prefix="csv-")
+    _write(again, {"cust_info.csv": "h\n" + "bad\n" * 5, "prd_info.csv": "h\n1,AC-HE-X1,Hat,5,M,2020-01-01,\n"})
+    loads.load_bronze_files(wh, again, max_rejects=4)
+    assert wh.read("bronze", "crm_cust_info").count() == 3
+    assert wh.read("bronze", "crm_prd_info").count() == 1
+
+
+def test_warehouse_from_files_equals_refresh_of_the_same_rows(spark, folder, small_dir):
+    names = {
+        "crm_cust_info": "source_crm/cust_info.csv", "crm_prd_info": "source_crm/prd_info.csv", "crm_sales_details": "source_crm/sales_details.csv",
+        "erp_cust_az12": "source_erp/CUST_AZ12.csv", "erp_px_cat_g1v2": "source_erp/PX_CAT_G1V2.csv",
     }
-    for table, rel in paths.items():
-        df = spark.read.parquet(f"{small_dir}/{table}.parquet")
-        cols = RAW_SCHEMAS[table].fieldNames()
-
-        def fmt(v):
-            if v is None:
-                return ""
-            return v.isoformat(sep=" ") if hasattr(v, "hour") else str(v)
-
-        body = [",".join(cols)] + [",".join(fmt(r[c]) for c in cols) for r in df.collect()]
-        _write(f"{folder}/{rel}", "\n".join(body) + "\n")
-    wh, run_id = loads.load_bronze_files(spark, folder, tempfile.mkdtemp(prefix="wh-"), max_rejects=10_000)
-    ok = wh.audit_log().where(f"run_id = '{run_id}' AND status = 'ok'").count()
-    assert ok == 7  # six tables and the rejected lines
-    for table, rel in paths.items():
-        _, rejects = read_feed(spark, f"{folder}/{rel}", [f for f in FEED_BY_KIND.values() if f.table == table][0])
-        loaded = wh.read("bronze", table).count()
-        assert loaded + rejects.count() == spark.read.parquet(f"{small_dir}/{table}.parquet").count()
-    assert wh.read("bronze", "feed_rejects").count() == sum(
-        read_feed(spark, f"{folder}/{rel}", next(f for f in FEED_BY_KIND.values() if f.table == t))[1].count() for t, rel in paths.items()
-    )
-    loads.refresh(spark, wh, wh.root)
-    assert wh.read("gold", "fact_sales").select("order_number").distinct().count() == (
-        wh.read("bronze", "crm_sales_details").select("sls_ord_num").distinct().count()
-    )
+    rows = {}
+    for table, name in names.items():
+        texts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in RAW_SCHEMAS[table].names]
+        rows[table] = spark.read.schema(RAW_SCHEMAS[table]).parquet(f"{small_dir}/{table}.parquet").limit(3000)
+        _write(folder, {name: "header\n" + "".join(r[0] + "\n" for r in rows[table].select(F.concat_ws(",", *texts)).collect())})
+    wh, _ = loads.refresh_from_files(spark, folder, tempfile.mkdtemp(prefix="wh-"), max_rejects=10**6)
+    assert wh.read("bronze", "erp_loc_a101").count() == 0
+    loaded = {t: wh.read("bronze", t) for t in RAW_SCHEMAS}
+    assert loaded["crm_sales_details"].count() == rows["crm_sales_details"].count()
+    plain, _ = loads.refresh(spark, loaded, tempfile.mkdtemp(prefix="wh-"))
+    for table in loads.GOLD_TABLES:
+        assert sorted(map(str, wh.read("gold", table).collect())) == sorted(map(str, plain.read("gold", table).collect()))

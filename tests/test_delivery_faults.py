@@ -6,9 +6,7 @@ import datetime as dt
 import tempfile
 
 from starloom.plans import loads
-from starloom.plans.incremental import merge_products
 from starloom.plans.models import forecast_series
-from starloom.plans.silver import clean_products
 from starloom.plans.warehouse import Warehouse
 from starloom.schemas import RAW_SCHEMAS
 from starloom.streaming.sales import judged_sales
@@ -33,15 +31,11 @@ def test_file_with_only_a_header_has_an_outcome(spark):
     assert sorted((r.source_file[-5], r.data_lines, r.loaded, r.status) for r in found) == [("1", 0, 0, "loaded"), ("2", 1, 1, "loaded")]
 
 
-def test_versions_without_a_key_stay_one_history(spark):
+def test_versions_without_a_key_share_a_bucket(spark):
     start = dt.datetime(2024, 1, 1)
-    old = spark.createDataFrame([(1, None, "a", 1, "M", start, None)], RAW_SCHEMAS["crm_prd_info"])
-    new = spark.createDataFrame([(2, None, "b", 1, "M", start.replace(month=6), None)], RAW_SCHEMAS["crm_prd_info"])
-
-    def rows(df):
-        return sorted(map(str, df.drop("dwh_create_date").collect()))
-
-    assert rows(merge_products(old, new)) == rows(clean_products(old.union(new)))
+    rows = [(i, key, "a", i, "M", start, None) for i, key in enumerate([None, None, "AC-HE-X1", "ac-he-x1 ", "AC-HE-X1"])]
+    found = loads.in_buckets("crm_prd_info", spark.createDataFrame(rows, RAW_SCHEMAS["crm_prd_info"])).collect()
+    assert len({r.bucket for r in found[:2]}) == len({r.bucket for r in found[2:]}) == 1
 
 
 def test_every_category_is_forecast_for_the_same_months(spark):

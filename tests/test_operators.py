@@ -185,16 +185,34 @@ def test_lookup_can_require_unique_keys(spark):
         lookup(left, right, fold("k"), fold("k"), ["v"], require_unique=True)
 
 
-def test_skew_aware_lookup_equals_plain_left_join(spark):
-    from starloom.operators.lookup import skew_aware_lookup
+def test_salted_lookup_equals_plain_left_join(spark):
+    from starloom.operators.lookup import hot_keys, salted_lookup
+    from tests.compare import normalise
 
     # Built rows: key 1 holds a third of the left side, key 2 repeats on the right, NULL keys on both sides.
-    left = spark.createDataFrame([(1, i) for i in range(3000)] + [(i % 500 + 3, i) for i in range(6000)] + [(None, -1), (2, -2)],
+    left = spark.createDataFrame([(1, i) for i in range(3000)] + [(i % 500 + 3, i) for i in range(6000)] + [(None, -1), (2, -2), (2, -2)],
                                  "k long, v long")
     right = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "n")] + [(i, f"x{i}") for i in range(3, 400)],
                                   "k long, attr string")
-    plain = lookup(left, right, F.col("k"), F.col("k"), ["attr"], key_name="_j").drop("_j")
-    split = skew_aware_lookup(left, right, F.col("k"), F.col("k"), ["attr"], key_name="_j", min_share=0.05).drop("_j")
-    from tests.compare import normalise
-
-    assert normalise([tuple(r) for r in split.collect()]) == normalise([tuple(r) for r in plain.collect()])
+    plain = normalise([tuple(r) for r in lookup(left, right, F.col("k"), F.col("k"), ["attr"], key_name="k").select("k", "v", "attr").collect()])
+    hot = hot_keys(left.withColumn("one", F.lit("x")), ["k", "one"], min_share=0.05)
+    assert hot == {"k": [1], "one": ["x"]}
+    for keys in (hot["k"], [1, 2], []):
+        found = salted_lookup(left, right, "k", F.col("k"), ["attr"], keys, salts=4).select("k", "v", "attr")
+        assert normalise([tuple(r) for r in found.collect()]) == plain
+
+
+def test_salting_spreads_hot_and_missing_keys(spark):
+    from starloom.operators.lookup import salted_lookup
+
+    left = spark.createDataFrame([(1, i) for i in range(4000)] + [(None, i) for i in range(4000)], "k long, v long")
+    right = spark.createDataFrame([(1, "a")], "k long, attr string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        found = salted_lookup(left, right, "k", F.col("k"), ["attr"], [1])
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", True)
+    assert sum(sizes) == 8000 and max(sizes) < 3000

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import layers, loads
 from starloom.plans.warehouse import Warehouse, new_run_id
+from starloom.schemas import SchemaMismatch
 from tests.compare import normalise
 
 
@@ -54,7 +55,7 @@ def test_restart_resumes_only_unfinished_tables(spark, small_dir, root):
     wh = Warehouse(spark, root)
     run_id = new_run_id()
     partial = loads.write_silver(wh, small_dir, run_id, tables=("crm_cust_info", "crm_prd_info"))
-    first_paths = {t: [w.path] for t, w in partial.items()}
+    first_paths = {t: sorted(w.parts) for t, w in partial.items()}
     wh, same = loads.refresh(spark, small_dir, root, run_id=run_id)
     assert same == run_id
     assert {t: p for t, p in wh.current("silver").items() if t in first_paths} == first_paths
@@ -63,6 +64,16 @@ def test_restart_resumes_only_unfinished_tables(spark, small_dir, root):
     assert _rows(wh.read("gold", "fact_sales")) == _rows(layers.fact_sales(spark, small_dir))
 
 
+def test_wrong_column_type_fails_before_anything_is_published(spark, small_dir, root, monkeypatch):
+    loads.refresh(spark, small_dir, root)
+    before = Warehouse(spark, root).newest()
+    fact = loads.gold.fact_sales
+    monkeypatch.setattr(loads.gold, "fact_sales", lambda *args: fact(*args).withColumn("price", F.col("price").cast("string")))
+    with pytest.raises(SchemaMismatch, match="price"):
+        loads.refresh(spark, small_dir, root)
+    assert Warehouse(spark, root).newest() == before
+
+
 def test_load_silver_counts(spark, small_dir):
     got = {r["table_name"]: (r["rows_in"], r["rows_out"]) for r in loads.load_silver(spark, small_dir).collect()}
     raw = {t: spark.read.parquet(f"{small_dir}/{t}.parquet") for t in got}
