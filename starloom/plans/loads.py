@@ -19,7 +19,7 @@ from starloom.plans import silver as silver_plans
 from starloom.plans.inputs import Source, cleaned_table, customer_dimension, product_dimension, raw_table
 from starloom.functions.text import fold
 from starloom.plans.warehouse import BUCKET, Warehouse, Written, new_run_id
-from starloom.schemas import FEEDS, RAW_SCHEMAS, RAW_TABLES
+from starloom.schemas import FEEDS, RAW_SCHEMAS, RAW_TABLES, Feed
 from starloom.session import stored, warehouse_root
 from starloom.sources.csv import read_lines
 from starloom.sources.feeds import file_kind, judge_delivery
@@ -64,7 +64,7 @@ def in_buckets(table: str, raw: DataFrame) -> DataFrame:
 
 def write_raw(wh: Warehouse, source: Source, run_id: str, tables: Sequence[str] = RAW_TABLES) -> dict[str, Written]:
     """Copy raw tables into the warehouse."""
-    return {t: wh.write(run_id, "bronze", t, lambda counted, t=t: in_buckets(t, counted(raw_table(wh.spark, source, t)))) for t in tables}
+    return wh.write_all(run_id, "bronze", {t: lambda counted, t=t: in_buckets(t, counted(raw_table(wh.spark, source, t))) for t in tables})
 
 
 def clean_table(name: str, raw: DataFrame, as_of: _dt.date, loaded_at: _dt.datetime) -> DataFrame:
@@ -86,15 +86,11 @@ def write_silver(
     """
     done = wh.completed(run_id, "silver")
     loaded_at = _run_started(run_id)
-    for name in tables:
-        if name in done:
-            continue
 
-        def build(counted, name=name):
-            return clean_table(name, counted(raw_table(wh.spark, source, name)), as_of, loaded_at)
+    def build(name: str):
+        return lambda counted: clean_table(name, counted(raw_table(wh.spark, source, name)), as_of, loaded_at)
 
-        done[name] = wh.write(run_id, "silver", name, build)
-    return done
+    return done | wh.write_all(run_id, "silver", {name: build(name) for name in tables if name not in done})
 
 
 def write_gold(wh: Warehouse, run_id: str, silver: dict[str, Sequence[str]]) -> dict[str, Written]:
@@ -112,9 +108,8 @@ def write_gold(wh: Warehouse, run_id: str, silver: dict[str, Sequence[str]]) ->
             counted(s["crm_sales_details"]), *(wh.read_path(done[d].path, layer="gold", table=d) for d in ("dim_customers", "dim_products"))
         ),
     }
-    for name, build in builds.items():
-        if name not in done:
-            done[name] = wh.write(run_id, "gold", name, build)
+    for names in (("dim_customers", "dim_products"), ("fact_sales",)):
+        done |= wh.write_all(run_id, "gold", {name: builds[name] for name in names if name not in done})
     return done
 
 
@@ -271,19 +266,19 @@ def write_feeds(wh: Warehouse, files: DataFrame, lines: DataFrame, run_id: str,
     outcomes = stored(delivery_outcomes(files, judged, max_rejects))
     loaded = outcomes.where("status = 'loaded'").select("source_file", "feed")
     found = {r["feed"] for r in loaded.select("feed").distinct().collect()}
-    written: dict[str, Written] = {}
-    seconds = F.lit(time.perf_counter() - begun)
-    for feed in FEEDS:
-        if feed.kind in found:
+    rejects = judged.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
+    builds = {"feed_rejects": lambda counted: rejects}
 
-            def build(counted, feed=feed):
-                rows = judged.where((F.col("feed") == feed.kind) & F.col("reason").isNull()).join(loaded.select("source_file"), "source_file", "left_semi")
-                return in_buckets(feed.table, counted(rows).select(f"{feed.table}.*"))
+    def build(feed: Feed):
+        rows = judged.where((F.col("feed") == feed.kind) & F.col("reason").isNull()).join(loaded.select("source_file"), "source_file", "left_semi")
+        return lambda counted: in_buckets(feed.table, counted(rows).select(f"{feed.table}.*"))
 
-            written[feed.table] = wh.write(run_id, "bronze", feed.table, build)
-            seconds = F.when(F.col("feed") == feed.kind, time.perf_counter() - begun).otherwise(seconds)
-    rejects = judged.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
-    written["feed_rejects"] = wh.write(run_id, "bronze", "feed_rejects", lambda counted: rejects)
+    judging = time.perf_counter() - begun
+    written = wh.write_all(run_id, "bronze", builds | {feed.table: build(feed) for feed in FEEDS if feed.kind in found})
+    seconds = F.lit(judging)
+    for feed in FEEDS:
+        if feed.table in written:
+            seconds = F.when(F.col("feed") == feed.kind, judging + written[feed.table].seconds).otherwise(seconds)
     log = f"{wh.root}/_deliveries"
     timed = outcomes.withColumns({"run_id": F.lit(run_id), "seconds": seconds})
     timed.select(*DELIVERY_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(log)

@@ -24,7 +24,9 @@ import datetime as _dt
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +78,7 @@ class Written:
     rows_written: int
     #: Folders to publish: one per bucket, or just the path.
     parts: tuple[str, ...] = ()
+    seconds: float = 0.0
 
 
 class Warehouse:
@@ -84,6 +87,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
+        self._appending = Lock()
         for folder, schema in (("_audit", AUDIT_SCHEMA), ("_published", PUBLISHED_SCHEMA)):
             # An empty append creates the log folder, so readers never meet a missing path.
             spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{folder}")
@@ -93,7 +97,8 @@ class Warehouse:
     def _append(self, rows: list[tuple], schema: T.StructType, folder: str) -> None:
         # Arrow tables become rows without a Python worker, which costs more than these few rows.
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
-        self.spark.createDataFrame(table, schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{folder}")
+        with self._appending:  # two appends to one folder at a time would share temporary files
+            self.spark.createDataFrame(table, schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{folder}")
 
     def _log(self, folder: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
@@ -169,8 +174,15 @@ class Warehouse:
             self.record(run_id, layer, table, None, None, None, "failed", f"{type(exc).__name__}: {exc}",
                         started, time.perf_counter() - t0)
             raise
-        self.record(run_id, layer, table, path, rows_read, rows_written, "ok", None, started, time.perf_counter() - t0)
-        return Written(layer, table, path, rows_read, rows_written, parts)
+        seconds = time.perf_counter() - t0
+        self.record(run_id, layer, table, path, rows_read, rows_written, "ok", None, started, seconds)
+        return Written(layer, table, path, rows_read, rows_written, parts, seconds)
+
+    def write_all(self, run_id: str, layer: str, builds: dict[str, Callable]) -> dict[str, Written]:
+        """:meth:`write` several independent tables at the same time, so that small ones need not queue."""
+        with ThreadPoolExecutor(max(1, len(builds))) as pool:
+            writes = {table: pool.submit(self.write, run_id, layer, table, build) for table, build in builds.items()}
+            return {table: w.result() for table, w in writes.items()}
 
     def _files(self, path: str) -> list[str]:
         """Files of a write."""

@@ -96,17 +96,21 @@ def test_load_bronze_outcomes(spark, odd_dir):
         assert r["loaded"] == (0 if r["status"] == "failed" else r["data_lines"] - r["rejected"])
 
 
+@pytest.fixture(scope="module")
+def published(spark, small_dir):
+    return loads.refresh(spark, small_dir, tempfile.mkdtemp(prefix="starloom-wh-"))[0]
+
+
 @pytest.mark.parametrize(
     "name",
     ["revenue_by_country_year", "top_products_by_revenue", "customer_lifetime_value",
      "product_margin", "crm_erp_gender_conflicts", "demographic_mix_by_country", "order_summary"],
 )
-def test_reports_over_published_tables_match_reports_from_raw(spark, small_dir, name):
+def test_reports_over_published_tables_match_reports_from_raw(spark, small_dir, published, name):
     from starloom.plans import reports
 
-    wh, _ = loads.refresh(spark, small_dir, tempfile.mkdtemp(prefix="starloom-wh-"))
     fn = getattr(reports, name)
-    assert _rows(fn(spark, wh)) == _rows(fn(spark, small_dir))
+    assert _rows(fn(spark, published)) == _rows(fn(spark, small_dir))
 
 
 def test_reader_keeps_the_publication_it_started_with(spark, small_dir, root):
