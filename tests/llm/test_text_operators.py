@@ -69,6 +69,23 @@ def test_personal_data_checks_accounts_and_context(spark):
     assert masked == ["pay <iban> now", texts[1], "SSN <national_id>", texts[3], None]
 
 
+def test_personal_data_keeps_whole_accounts_and_long_lists(spark):
+    # Made-up addresses and an account number of a length divisible by four, with a word in capitals after it.
+    rng = random.Random(8)
+    gaps = ["".join(rng.choices("é x", k=rng.choice([1, 30, 300, 600]))) for _ in range(400)]
+    many = "".join(f"{gap} a{i}@b.co " for i, gap in enumerate(gaps))
+    texts = ["to ES91 2100 0418 4502 0005 1332 OK", many, " a@b.co +1 (988) 555-2485" * 150, "", None]
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
+    found = {r.doc_id: r for r in personal_data.find_personal_data(rows).collect()}
+    assert [(s.kind, s.start, s.end) for s in found[0].spans] == [("iban", 3, 32)]
+    for i in (1, 2):
+        assert [(s.kind, s.start, s.end) for s in found[i].spans] == list(_spans(texts[i]))
+        assert all(texts[i][s.start : s.end] == s.value for s in found[i].spans)
+    masked = [r.text for r in personal_data.mask_personal_data(rows).orderBy("doc_id").collect()]
+    assert masked == ["to <iban> OK", "".join(f"{gap} <email> " for gap in gaps), " <email> <phone>" * 150, "", None]
+    assert personal_data.personal_data_report(rows.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("axes, bits", [(1, 3), (2, 3), (3, 2)])
 def test_hilbert_curve_visits_every_cell_by_single_steps(spark, axes, bits):
     cells = spark.createDataFrame(list(itertools.product(range(2**bits), repeat=axes)), [f"c{i}" for i in range(axes)])
