@@ -106,6 +106,22 @@ def test_shards_are_even_and_gapless(spark):
     assert sharding.hilbert_shards(docs.limit(0), ["a", "b"], 8, key="id").count() == 0
 
 
+def test_filters_need_few_shards(spark):
+    rng = random.Random(6)
+    # The sources share their first letters, and one holds a third of all rows.
+    sources = ["common_crawl_a"] * 3 + [f"common_crawl_{x}" for x in "bcdefg"]
+    rows = [(i, rng.choice(["de", "en", "es", "fr"]), rng.choice(sources), rng.randrange(3)) for i in range(4000)]
+    rows += [(4000 + i, None, None, None) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, size int")
+    found = sharding.hilbert_shards(docs, ["lang", "source", "size"], 40, key="doc_id").collect()
+    assert len(found) == len(rows)
+    for column, most in (("lang", 20), ("source", 24)):
+        shards = {}
+        for r in found:
+            shards.setdefault(r[column], set()).add(r.shard)
+        assert max(map(len, shards.values())) <= most, {k: len(v) for k, v in shards.items()}
+
+
 def test_token_trees_follow_random_edits():
     count = token_counts._counter(vocabulary("byte_bpe_50k.tiktoken"))
     bits, rng = ["a", "the", "'s", " ", "  ", "\n", "é", "12", "!?", "word", "日本"], random.Random(2)
