@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -46,6 +47,33 @@ def test_vector_search_is_exact(spark):
     assert top_inner_products(df.limit(0), df.limit(0), 5).count() == 0
 
 
+def test_vector_search_keeps_large_components(spark):
+    rng = random.Random(2)
+    sizes = [0.5, 40_000.0, 3e9]
+    rows = [(i, [rng.uniform(-1, 1) * sizes[i % 3 if i % 5 == 0 else 0] for _ in range(4)]) for i in range(60)]
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in rows}
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    small = df.where("vec_id % 3 < 2")  # products of the largest vectors exceed 64 bits
+    ids = [i for i in whole if i % 3 < 2]
+    found = {}
+    for r in top_inner_products(small, small, 3, candidate_block=16).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((-r.score, r.vec_id))
+    assert found == {q: sorted((-sum(a * b for a, b in zip(whole[q], whole[i])), i) for i in ids if i != q)[:3] for q in ids}
+    with pytest.raises(Exception, match="(?i)too large|too big|overflow|out of"):
+        top_inner_products(df, df, 3).collect()
+
+
+def test_vector_search_skips_most_of_other_clusters(spark):
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(20, 16))
+    df = spark.createDataFrame(
+        [(i, (c / np.linalg.norm(c)).tolist()) for i, c in enumerate(centres[np.arange(4000) % 20] + rng.normal(size=(4000, 16)) * 0.05)],
+        "vec_id long, embedding array<double>",
+    )
+    found = top_inner_products(df.where("vec_id % 100 = 0"), df, 10).select("query_id", "evaluated").distinct().collect()
+    assert len(found) == 40 and max(r.evaluated for r in found) < 4000 / 3
+
+
 def test_near_duplicate_vectors_match_all_pairs(spark):
     rows, odd = _vectors()
     df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
