@@ -17,8 +17,10 @@ from contextlib import contextmanager
 from functools import cache
 from threading import Timer
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import number_rows
@@ -101,34 +103,42 @@ def _encoder(path: str) -> Iterator[WordEncoder]:
     timer.start()
 
 
-def token_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: int = 0, keep_ids: bool = True) -> DataFrame:
+def token_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: int = 0, keep_ids: bool = True, carry: str | None = None) -> DataFrame:
     """Encode every whole text, close it with ``end_id`` and cut what exceeds ``capacity``.
 
     ``vocabulary`` is the path of a white-space-dropping vocabulary file for the
     ``tokenizers`` library, present on every executor.  Returns ``doc_id``,
     ``piece`` (from 0), ``start``, ``length``, ``ids_crc32`` and, with
     ``keep_ids``, ``ids`` (little-endian unsigned 32-bit).  NULL texts count as
-    empty and give one piece holding ``end_id``.
+    empty and give one piece holding ``end_id``.  ``carry`` names a whole-number
+    column of the documents to repeat on their pieces.
     """
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
+    schema += f", `{carry}` long" if carry else ""
     width, close = capacity * 4, end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with _encoder(vocabulary) as encoder:
             for batch in batches:
                 rows: list[list] = [[] for _ in range(6)]
+                pieces_of: list[int] = []
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                     ids = encoder.ids(text.as_py() or "") + close
                     for piece, at in enumerate(range(0, len(ids), width)):
                         part = ids[at : at + width]
                         for column, value in zip(rows, (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part)):
                             column.append(value)
+                    pieces_of.append(-(-len(ids) // width))
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 arrays = [pa.array(r, k) for r, k in zip(rows[: 5 + keep_ids], kinds)]
                 names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids]
+                if carry:
+                    arrays.append(batch.column(2).take(pa.array(np.repeat(np.arange(batch.num_rows), pieces_of))))
+                    names.append(carry)
                 yield pa.RecordBatch.from_arrays(arrays, names)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
+    carried = [F.col(carry).cast("long")] if carry else []
+    return documents.select(F.col("doc_id").cast("long"), "text", *carried).mapInArrow(cut, schema)
 
 
 class _Plan:
@@ -249,29 +259,75 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan.rows
 
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, group: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every piece (``doc_id``, ``piece``, ``length``, ...).
 
-    Sequences are filled without gaps from offset 0.  Pieces are stored as given
+    Sequences are filled without gaps from offset 0.  With ``group``, a column of
+    whole numbers, pieces of different groups never share a sequence, and sequences
+    are numbered in the order of the groups; the driver plans on one histogram of
+    lengths per group, so their number must be bounded.  Pieces are stored as given
     while they are numbered.
     """
     spark = pieces.sparkSession
     pieces = stored(pieces)
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    rows, start, total = [], {}, 0
-    for n in sorted(counts):
-        start[n] = total
-        total += counts[n]
-    for length, begin, end, first, each, offset in plan_packing(counts, capacity):
-        rows.append((length, start[length] + begin, start[length] + end, first, each, offset))
-    plan = spark.createDataFrame(rows, "_length long, _begin long, _end long, _first long, _each long, _at long")
-    order = [F.col(c).asc_nulls_first() for c in ("length", "doc_id", "piece")]
+    own = F.col(group).cast("long") if group else F.lit(0).cast("long")
+    counts: dict[int, dict[int, int]] = defaultdict(dict)
+    for r in pieces.groupBy(own.alias("group"), "length").count().collect():
+        counts[r["group"]][r["length"]] = r["count"]
+    rows, total, sequences = [], 0, 0
+    for part in sorted(counts):
+        start = {}
+        for n in sorted(counts[part]):
+            start[n] = total
+            total += counts[part][n]
+        used = sequences
+        for length, begin, end, first, each, offset in plan_packing(counts[part], capacity):
+            rows.append((part, length, start[length] + begin, start[length] + end, used + first, each, offset))
+            sequences = max(sequences, used + first - (begin - end) // each)
+    plan = spark.createDataFrame(rows, "_group long, _length long, _begin long, _end long, _first long, _each long, _at long")
+    order = [F.col(c).asc_nulls_first() for c in ([group] if group else []) + ["length", "doc_id", "piece"]]
     numbered = number_rows(pieces, order, "_number")
-    # At most a few plan rows per length: bounded by the capacity, not by the data.
+    # At most a few plan rows per group and length: bounded by the capacity, not by the data.
     within = (F.col("length") == F.col("_length")) & (F.col("_number") > F.col("_begin")) & (F.col("_number") <= F.col("_end"))
-    placed = numbered.join(F.broadcast(plan), within)
+    placed = numbered.join(F.broadcast(plan), within & (own == F.col("_group")))
     nth = F.col("_number") - 1 - F.col("_begin")
     return placed.select(
         *pieces.columns, F.expr("_first + (_number - 1 - _begin) div _each").alias("sequence_id"),
         (F.col("_at") + nth % F.col("_each") * F.col("length")).alias("offset"),
     )
+
+
+def pack_in_order(pieces: DataFrame, capacity: int, position: str, rows: int, stretches: int = 32) -> DataFrame:
+    """:func:`pack_pieces` for documents in training order, some of which appear more than once.
+
+    ``position`` is a document's place among ``rows``, from 0.  The order is cut into
+    ``stretches``; every sequence holds documents of one stretch, numbered in
+    training order, and no sequence holds two copies of a document.  The driver
+    plans once per stretch and copy, so a document should not appear very often.
+    """
+    stretch = F.least(F.floor(F.col(position) * stretches / F.lit(max(rows, 1))), F.lit(stretches - 1))
+    # Documents without an id are no copies of each other.
+    same = Window.partitionBy("_stretch", "doc_id", "piece", F.when(F.col("doc_id").isNull(), F.col(position))).orderBy(position)
+    grouped = pieces.withColumn("_stretch", stretch.cast("long")).withColumn("_copy", F.row_number().over(same))
+    # Groups follow the stretches; within one, first copies come before second ones.
+    grouped = grouped.withColumn("_group_id", F.shiftleft("_stretch", 32) + F.col("_copy")).drop("_stretch", "_copy")
+    return pack_pieces(grouped, capacity, "_group_id").drop("_group_id")
+
+
+def stored_positions(documents: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Add ``name``, each row's place (from 0) in the files that ``documents`` is read from, and count the rows.
+
+    Spark names the files of a write in the order of its partitions, so a sorted
+    table gets its order back.  Rows that do not come straight from files are stored first.
+    """
+    try:
+        placed = documents.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return stored_positions(stored(documents), name)
+    # One row per file, so neither the window nor the broadcast grows with the rows of a file.
+    files = stored(placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows")))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    numbered = placed.join(F.broadcast(offsets), "_file").withColumn(name, F.col("_before") + F.col("_row"))
+    rows = files.agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
+    return numbered.select(*[c for c in documents.columns if c != name], name), rows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 
 import numpy as np
@@ -145,6 +146,43 @@ def test_pipeline_keeps_one_copy_and_packs_the_rest(spark, odd_dir):
     assert len(ids) == len(set(ids)) and len(ids) > 100
 
 
+def test_pipeline_packs_in_training_order_and_keeps_copies_apart(spark, tmp_path):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    rng = random.Random(9)
+    sizes = [0, 1, 1, 5, 40, 700, 1500, 5000]
+    rows = [(i, f"s{i % 3}", " ".join(["word"] * rng.choice(sizes))) for i in range(600)] + [(None, None, None)] * 3 + [(900, "s1", "")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    path = str(tmp_path / "mixed")
+    corpus_pipeline.mix_by_source(spark, docs, "").write.parquet(path)
+    mixed = spark.read.parquet(path)
+    order = [r.doc_id for r in mixed.coalesce(1).select("doc_id", "_metadata.file_name", "_metadata.row_index").orderBy("file_name", "row_index").collect()]
+    assert len(order) > len(set(order)) > 100
+    found = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
+    held, place = {}, {}
+    for r in found:
+        held.setdefault(r.sequence_id, []).append(r)
+    assert sorted(held) == list(range(len(held)))
+    for pieces in held.values():
+        assert len({r.doc_id for r in pieces}) == len(pieces)
+        at = 0
+        for r in sorted(pieces, key=lambda r: r.offset):
+            assert r.offset == at
+            at += r.length
+        assert at <= 2048
+    assert sum(r.piece == 0 for r in found) == len(order)
+    # A document that appears once lies in the stretch of sequences that its place in the order gives.
+    stretches = {}
+    for i, doc in enumerate(order):
+        place.setdefault(doc, []).append(i * 32 // len(order))
+    for r in found:
+        if len(place[r.doc_id]) == 1:
+            stretches.setdefault(place[r.doc_id][0], set()).add(r.sequence_id)
+    ends = [(min(s), max(s)) for _, s in sorted(stretches.items())]
+    assert len(ends) > 20 and all(a[1] < b[0] for a, b in zip(ends, ends[1:]))
+    assert corpus_pipeline.pack_sequences(spark, docs.limit(0), "").count() == 0
+
+
 def test_pipeline_drops_texts_in_no_learned_language(spark):
     words = {"en": ["the", "house", "with", "that", "thing"], "de": ["das", "haus", "mit", "nicht", "schön"]}
     rng = random.Random(5)
