@@ -34,9 +34,9 @@ def raw_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return read_table(spark, source, name)
 
 
-def raw(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    """The six raw tables."""
-    return {name: raw_table(spark, source, name) for name in RAW_SCHEMAS}
+def raw(spark: SparkSession, source: Source, tables: Sequence[str] = tuple(RAW_SCHEMAS)) -> dict[str, DataFrame]:
+    """The named raw tables, by default all six; no others are opened."""
+    return {name: raw_table(spark, source, name) for name in tables}
 
 
 def cleaned(
@@ -44,9 +44,10 @@ def cleaned(
     source: Source,
     as_of: _dt.date = silver_plans.DEFAULT_AS_OF,
     unknown: str = UNKNOWN_AS_WRITTEN,
+    tables: Sequence[str] = silver_plans.SILVER_TABLES,
 ) -> dict[str, DataFrame]:
-    """The six cleaned tables (published ones when reading a warehouse with the default label)."""
-    return {name: cleaned_table(spark, source, name, as_of, unknown) for name in silver_plans.SILVER_TABLES}
+    """The named cleaned tables, by default all six (published ones when reading a warehouse with the default label)."""
+    return {name: cleaned_table(spark, source, name, as_of, unknown) for name in tables}
 
 
 def cleaned_table(

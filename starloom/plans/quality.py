@@ -25,7 +25,15 @@ from starloom.operators.cleanse import repaired_amount, repaired_price
 from starloom.operators.graph import bipartite_components
 from starloom.operators.profile import column_profile, repeat_summary, union_all
 from starloom.plans import gold
-from starloom.plans.inputs import cleaned, cleaned_table, customer_dimension_rows, product_dimension_rows, raw, raw_table
+from starloom.plans.inputs import (
+    CUSTOMER_TABLES,
+    cleaned,
+    cleaned_table,
+    customer_dimension_rows,
+    product_dimension_rows,
+    raw,
+    raw_table,
+)
 from starloom.plans.silver import DEFAULT_AS_OF, SALES_DATES, clean_locations, clean_sales
 
 
@@ -107,7 +115,7 @@ def customer_match_rates(spark: SparkSession, source_dir: str, as_of: _dt.date =
     Customers (flagged with their matches) and unmatched ERP rows are tagged
     and stacked, and one aggregation counts every figure.
     """
-    s = cleaned(spark, source_dir, as_of)
+    s = cleaned(spark, source_dir, as_of, tables=CUSTOMER_TABLES)
     cust_keys = s["crm_cust_info"].select(fold("cst_key").alias("_k"))
     demo_keys = s["erp_cust_az12"].select(fold("cid").alias("_k"))
     loc_keys = s["erp_loc_a101"].select(fold("cid").alias("_k"))
@@ -149,7 +157,7 @@ def product_validity_anomalies(spark: SparkSession, source_dir: str) -> DataFram
 
 def unmapped_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw code values the cleaning maps to the unknown label, counted per column."""
-    r = raw(spark, source_dir)
+    r = raw(spark, source_dir, ("crm_cust_info", "crm_prd_info", "erp_cust_az12"))
     parts = [
         (r["crm_cust_info"], "cst_marital_status", MARITAL_STATUS),
         (r["crm_cust_info"], "cst_gndr", CUSTOMER_GENDER),

@@ -575,7 +575,7 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str, accuracy:
 
 def crm_erp_gender_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers whose known CRM gender differs from a matched, known ERP gender."""
-    s = cleaned(spark, source_dir)
+    s = cleaned(spark, source_dir, tables=("crm_cust_info", "erp_cust_az12"))
     cust = s["crm_cust_info"].where(F.col("cst_gndr").isin("Male", "Female")).withColumn("_k", fold("cst_key"))
     demo = s["erp_cust_az12"].where(F.col("gen").isin("Male", "Female")).select(
         fold("cid").alias("_k"), F.col("gen").alias("erp_gender")

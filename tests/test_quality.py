@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from starloom.plans import quality
+from starloom.plans import models, quality, reports
 from starloom.plans.sql import statement
+from starloom.sources.tables import read_table
 from tests.compare import assert_same, duck
 
 NAMES = [
@@ -32,3 +33,21 @@ NAMES = [
 def test_quality_report_matches_reference_sql(spark, request, folder, name):
     source = request.getfixturevalue(folder)
     assert_same(getattr(quality, name)(spark, source), duck(source), statement(name))
+
+
+@pytest.mark.parametrize(("report", "tables"), [
+    (reports.crm_erp_gender_conflicts, ["crm_cust_info", "erp_cust_az12"]),
+    (quality.customer_match_rates, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"]),
+    (quality.unmapped_codes, ["crm_cust_info", "crm_prd_info", "erp_cust_az12"]),
+    (models.purchases, ["crm_cust_info", "crm_prd_info", "crm_sales_details"]),
+])
+def test_report_opens_only_the_tables_it_needs(spark, small_dir, report, tables):
+    source = {name: read_table(spark, small_dir, name) for name in tables}
+    assert report(spark, source).count() == report(spark, small_dir).count() > 0
+
+
+def test_repeated_master_records_do_not_multiply_spending(spark, small_dir):
+    source = {name: read_table(spark, small_dir, name) for name in ("crm_cust_info", "crm_sales_details")}
+    twice = source | {"crm_cust_info": source["crm_cust_info"].union(source["crm_cust_info"])}
+    spent = [models.churn_training_set(spark, s)[0].groupBy().sum("sales_amount").first()[0] for s in (source, twice)]
+    assert spent[0] == spent[1] > 0
