@@ -53,6 +53,15 @@ def test_collocations_match_counting_in_memory(spark, longest):
     assert collocations.collocations(docs.limit(0), longest=longest).count() == 0
 
 
+def test_collocations_count_the_same_with_word_lists_of_any_size(spark, monkeypatch):
+    rng = random.Random(9)
+    rows = [(rng.choice(["en", None]), " ".join(rng.choice(["new", "york", "a", "b", ". c", "once%d" % i]) for _ in range(40))) for i in range(200)]
+    monkeypatch.setattr(collocations, "DICTIONARY_BYTES", 0)
+    monkeypatch.setattr(collocations, "KEY_BITS", 0)
+    found = collocations.collocations(spark.createDataFrame(rows, "lang string, text string"), min_count=5, top=40)
+    assert sorted(map(tuple, found.collect())) == sorted(_phrases(rows, 3, 5, 40, 50))
+
+
 def test_scores_stay_exact_beyond_64_bits(spark):
     a, left, right = 3_000_000_017, 3_000_000_019, 3_000_000_037
     row = spark.createDataFrame([(a, [left, a], [right, a])], "a long, firsts array<long>, lasts array<long>")
