@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.language import learn_known_languages, text_surprise
+from starloom.llm.language import UNKNOWN, identified_language, learn_known_languages, train_language_model
 from starloom.llm.mixing import mix_sources, word_count
 from starloom.llm.packing import pack_in_order, stored_positions, token_pieces
 from starloom.llm.personal_data import mask_personal_data
@@ -22,15 +22,18 @@ from starloom.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without a recognisable language.
 
-    The labelled documents show what is usual in their languages; without any
-    label all documents stay.  Labels too rare to learn from are believed.
+    A classifier learned from the labelled documents identifies the language of
+    every text; the text stays if it is not too unusual in that language or in its labelled one.  Without
+    any label all documents stay.  Labels too rare to learn from are believed.
     """
-    model = learn_known_languages(docs, "text", "lang")
-    if model is None:
+    known = learn_known_languages(docs, "text", "lang")
+    if known is None:
         return docs
-    found = docs.select("*", text_surprise(F.col("text"), model).alias("_surprise"))
-    believed = F.col("lang").cast("string").isin(model.rare_labels)
-    return found.where(F.col("_surprise").isNotNull() & ((F.col("_surprise") <= model.limit) | believed)).select(*docs.columns)
+    model = train_language_model(docs, "doc_id", "text", "lang")
+    found = docs.select("*", identified_language(F.col("text"), F.col("lang"), model, known).alias("_found"))
+    believed = F.col("lang").cast("string").isin(known.rare_labels)
+    usual = F.nanvl("_found.surprise", F.lit(float("inf"))) <= known.limit
+    return found.where((F.col("_found.lang") != UNKNOWN) & (usual | believed)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -208,12 +208,13 @@ class KnownLanguages:
     ``rare_labels`` have too few texts to tell what is usual in them.
     """
 
+    labels: list[str]
     rarity: np.ndarray
     limit: float
     rare_labels: list[str]
 
-    def surprise(self, text: str | None) -> float | None:
-        """Mean rarity of a text's features in the label that fits best; None without letters.
+    def surprise(self, text: str | None, label: str | None = None) -> float | None:
+        """Mean rarity of a text's features in ``label``, or else in the one that fits best; None without letters.
 
         Three standard errors are taken off, as the mean of a short text says little.
         """
@@ -223,7 +224,8 @@ class KnownLanguages:
         rarity, size = self.rarity[found], counts.sum()
         mean = counts @ rarity / size
         spread = np.sqrt(counts @ (rarity - mean) ** 2 / size)
-        return float((mean - 3 * spread / np.sqrt(size)).min())
+        usual = mean - 3 * spread / np.sqrt(size)
+        return float(usual.min() if label is None else usual[self.labels.index(label)])
 
 
 def learn_known_languages(labelled: DataFrame, text: str, label: str, least_texts: int = 20) -> KnownLanguages | None:
@@ -259,7 +261,7 @@ def learn_known_languages(labelled: DataFrame, text: str, label: str, least_text
     often = np.full((FEATURES, len(labels)), 0.5)
     number = {name: i for i, name in enumerate(labels)}
     often[np.asarray(summed["feature"]), [number[x] for x in summed["label"].to_pylist()]] += np.asarray(summed["n"])
-    model = KnownLanguages(-np.log(often / often.sum(0)), float("inf"), labels)
+    model = KnownLanguages(labels, -np.log(often / often.sum(0)), float("inf"), labels)
     usual = known.where("left_out").select("label", text_surprise(F.col("text"), model).alias("x")).groupBy("label").agg(
         F.count("x").alias("n"), F.percentile_approx("x", [0.5, 0.95], 10_000).alias("q")
     ).where(F.col("n") >= least_texts).collect()
@@ -279,6 +281,25 @@ def text_surprise(text: Column, model: KnownLanguages) -> Column:
     return F.nanvl(surprise(text), F.lit(None).cast("double"))
 
 
+def identified_language(text: Column, label: Column, model: LanguageModel, known: KnownLanguages) -> Column:
+    """Struct ``(lang, surprise)``: the language under ``model`` and how unusual the text is in it.
+
+    Where ``label`` names another learned language, the one that fits better counts for
+    ``surprise``.  It is NULL without letters.
+    """
+
+    @F.pandas_udf("lang string, surprise double")
+    def identify(texts: pd.Series, labels: pd.Series) -> pd.DataFrame:
+        langs = [model.predict(t)[0] for t in texts]
+        unusual = [known.surprise(t, lang) for t, lang in zip(texts, langs)]
+        for i, (t, lang, own) in enumerate(zip(texts, langs, labels)):
+            if own != lang and own in known.labels and unusual[i] is not None:
+                unusual[i] = min(unusual[i], known.surprise(t, own))
+        return pd.DataFrame({"lang": langs, "surprise": pd.Series(unusual, dtype="float64")})
+
+    return identify(text, label.cast("string"))
+
+
 def held_out(key: Column) -> Column:
     """Whether a document is kept from training: a third of all, by the checksum of its id."""
     return F.coalesce(F.crc32(F.encode(key.cast("string"), "UTF-8")) % 3 == 1, F.lit(False))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starloom.llm import language
 from starloom.llm.mixing import mix_sources
 from starloom.llm.shingle_join import similar_documents
 from starloom.llm.vector_duplicates import near_duplicate_vectors
@@ -193,3 +194,13 @@ def test_pipeline_drops_texts_in_no_learned_language(spark):
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows + [(t, None) for t in strange])], "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == list(range(len(rows)))
+
+
+def test_pipeline_identifies_the_language_before_it_judges_a_text(spark):
+    words = {"en": ["the", "house", "with", "that", "thing"], "de": ["das", "haus", "mit", "nicht", "schön"]}
+    docs = spark.createDataFrame([(i, " ".join(words[x][i % 5:] + words[x]), x) for i in range(200) for x in words], "doc_id long, text string, lang string")
+    known = language.learn_known_languages(docs, "text", "lang")
+    model = language.train_language_model(docs, "doc_id", "text", "lang")
+    found = docs.select("lang", language.identified_language(docs.text, F.lit(None), model, known).alias("found")).collect()
+    assert all(r.found.lang == r.lang and r.found.surprise <= known.limit for r in found)
+    assert known.surprise("das haus mit nicht", "en") > known.surprise("das haus mit nicht", "de")
