@@ -9,10 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Rows that one task groups at a time, and the most parts that Spark writes without holding rows in memory.
+PART_ROWS, MOST_PARTS = 500_000, 200
+
+
+def in_parts(df: DataFrame) -> DataFrame:
+    """The same rows dealt into small parts, equal rows together; small tables stay as they are.
+
+    One file split can hold many millions of rows, and grouping them would fill a task's memory.
+    """
+    parts = min(MOST_PARTS, df.count() // PART_ROWS + 1)
+    return df.repartition(parts, *[F.col(f"`{c}`") for c in df.columns]) if parts > 1 else df
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs, blank strings and distinct non-NULL values per column.
 
-    One scan of the table computes every column's counts in a single
+    One pass over the table's parts computes every column's counts in a single
     aggregation (Spark plans the distinct counts with one Expand and a
     two-level aggregate); the one-row result is then unpivoted.
     """
@@ -25,7 +38,7 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         else:
             aggs.append(F.lit(0).cast("long").alias(f"_bl{i}"))
         aggs.append(F.countDistinct(c).alias(f"_dv{i}"))
-    wide = df.agg(*aggs)
+    wide = in_parts(df).agg(*aggs)
     per_column = [
         F.struct(
             F.lit(field.name).alias("column_name"),
@@ -49,10 +62,10 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
 def repeat_summary(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, distinct rows, repeated rows and repeated groups of a table.
 
-    Grouping by every column treats NULL as equal to NULL; partial
-    aggregation collapses repeats inside each map task before the shuffle.
+    Grouping by every column treats NULL as equal to NULL; equal rows
+    meet in one part, so no second shuffle follows.
     """
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    groups = in_parts(df).groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
     out = groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.codes import COUNTRY, CUSTOMER_GENDER, ERP_GENDER, MARITAL_STATUS, PRODUCT_LINE
 from starloom.functions.text import fold
-from starloom.operators import cleanse, history
+from starloom.operators import cleanse, history, profile
 from starloom.operators.keys import number_rows, running_sum
 from starloom.operators.lookup import DuplicateLookupKey, lookup
 from starloom.plans import gold, silver
@@ -216,3 +216,12 @@ def test_salting_spreads_hot_and_missing_keys(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", True)
     assert sum(sizes) == 8000 and max(sizes) < 3000
+
+
+def test_profiles_group_large_tables_in_small_parts(spark, monkeypatch):
+    rows = [(i % 40, "x" if i % 3 else None) for i in range(120)] + [(None, " ")] * 5
+    df = spark.createDataFrame(rows, "k int, s string")
+    small = profile.repeat_summary(df, "t").collect(), profile.column_profile(df, "t").collect()
+    monkeypatch.setattr(profile, "PART_ROWS", 10)
+    assert profile.in_parts(df).rdd.getNumPartitions() == 13
+    assert (profile.repeat_summary(df, "t").collect(), profile.column_profile(df, "t").collect()) == small
