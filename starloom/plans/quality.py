@@ -23,6 +23,7 @@ from starloom.functions.dates import int_to_date, is_impossible_date
 from starloom.functions.text import fold
 from starloom.operators.cleanse import repaired_amount, repaired_price
 from starloom.operators.graph import bipartite_components
+from starloom.operators.lookup import hot_keys, salted_lookup
 from starloom.operators.profile import column_profile, repeat_summary, union_all
 from starloom.plans import gold
 from starloom.plans.inputs import (
@@ -87,7 +88,8 @@ def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned lines whose customer id or product number matches no dimension row.
 
     The dimension keys are reduced to distinct values first and flagged on
-    with left joins, so every line (repeats included) is judged once.
+    with left joins, so every line (repeats included) is judged once.  Lines of
+    frequent keys, such as a shared guest account, are spread over tasks.
     """
     s = cleaned(spark, source_dir)
     cust_ids = gold.customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]).select(
@@ -100,7 +102,9 @@ def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
         "sls_ord_num", "sls_prd_key", "sls_cust_id", F.col("sls_order_dt").alias("order_date"),
         F.col("sls_cust_id").alias("_ck"), fold("sls_prd_key").alias("_pk"),
     )
-    flagged = lines.join(cust_ids, "_ck", "left").join(prod_keys, "_pk", "left")
+    hot = hot_keys(lines, ["_ck", "_pk"])
+    flagged = salted_lookup(lines, cust_ids, "_ck", F.col("_ck"), ["_has_c"], hot["_ck"])
+    flagged = salted_lookup(flagged, prod_keys, "_pk", F.col("_pk"), ["_has_p"], hot["_pk"])
     no_c = F.col("_has_c").isNull()
     no_p = F.col("_has_p").isNull()
     missing = F.when(no_c & no_p, "both").when(no_c, "customer").when(no_p, "product")
