@@ -59,12 +59,14 @@ def sales_as_of(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     def valid(v: Column) -> Column:
         return (v["prd_start_dt"] <= day) & (v["prd_end_dt"].isNull() | (v["prd_end_dt"] >= day))
 
-    lines = sales.withColumns({"_cust": F.col("sls_cust_id"), "_prod": fold("sls_prd_key")})
-    hot = hot_keys(lines, ["_cust", "_prod"])
-    found = salted_lookup(lines, by_customer, "_cust", F.col("cst_id"), ["_customer"], hot["_cust"])
-    found = salted_lookup(found, by_product, "_prod", F.col("_number"), ["_product"], hot["_prod"])
+    # Only what the result needs travels, and of a customer's versions only the one that counts.
+    lines = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_quantity", "sls_sales")
+    hot = hot_keys(lines.select("sls_cust_id", fold("sls_prd_key").alias("_prod")), ["sls_cust_id", "_prod"])
+    found = salted_lookup(lines, by_customer, "sls_cust_id", F.col("cst_id"), ["_customer"], hot["sls_cust_id"])
     seen = F.coalesce(F.array_max(F.filter("_customer", started)), F.array_min("_customer"))
-    found = found.withColumns({"_customer": F.when(day.isNotNull(), seen), "_product": F.array_max(F.filter("_product", valid))})
+    found = found.withColumns({"_customer": F.when(day.isNotNull(), seen), "_prod": fold("sls_prd_key")})
+    found = salted_lookup(found, by_product, "_prod", F.col("_number"), ["_product"], hot["_prod"])
+    found = found.withColumn("_product", F.array_max(F.filter("_product", valid)))
     return found.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", day.alias("order_date"), "sls_quantity", "sls_sales",
         *[F.col("_customer")[c].alias(c) for c in CUSTOMER_VERSION], *[F.col("_product")[c].alias(c) for c in PRODUCT_VERSION],

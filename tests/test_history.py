@@ -75,3 +75,8 @@ def test_keys_never_change(spark):
     second = {**first, 1: (3, "second"), 9: (4, "second")}
     assert assign([9, 3, 1], "second") == second
     assert assign([9, 1], "third") == assign([], "fourth") == second
+
+
+def test_sales_with_history_reads_only_what_it_returns(spark, small_dir):
+    plan = history.sales_with_history(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "sls_sales" in plan and "sls_due_dt" not in plan and "sls_ship_dt" not in plan
