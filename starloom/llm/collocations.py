@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.llm.vectors import small_batches
 from starloom.operators.keys import number_rows
 from starloom.session import stored
 
@@ -26,7 +27,7 @@ UNKNOWN = "und"
 #: Largest list of frequent words that every task gets whole, in bytes; longer ones are joined.
 DICTIONARY_BYTES = 64 << 20
 #: Words counted at once in a task.
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 #: Phrases whose word numbers fit into so many bits are counted as single numbers.
 KEY_BITS = 63
 #: Marks of frequent phrases; a prime, as phrases are hashed by remainder.
@@ -55,7 +56,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     """How often each language uses each word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 2500):
             for name, words, _ in _by_language(batch):
                 found = pc.value_counts(words.filter(pc.not_equal(words, ".")))
                 yield pa.RecordBatch.from_arrays(
@@ -81,7 +82,7 @@ def _as_numbers(texts: DataFrame, frequent: DataFrame) -> DataFrame:
         known[name] = own["phrase"].combine_chunks(), np.append(own["id"].to_numpy(), 0).astype(np.int32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 2500):
             for name, words, rows in _by_language(batch):
                 if name not in known or not len(words):
                     continue
