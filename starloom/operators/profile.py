@@ -13,13 +13,13 @@ from pyspark.sql import types as T
 PART_ROWS, MOST_PARTS = 500_000, 200
 
 
-def in_parts(df: DataFrame) -> DataFrame:
-    """The same rows dealt into small parts, equal rows together; small tables stay as they are.
+def in_parts(df: DataFrame, *by: str) -> DataFrame:
+    """The same rows dealt into small parts, rows equal in ``by`` (all columns by default) together; small tables stay as they are.
 
     One file split can hold many millions of rows, and grouping them would fill a task's memory.
     """
     parts = min(MOST_PARTS, df.count() // PART_ROWS + 1)
-    return df.repartition(parts, *[F.col(f"`{c}`") for c in df.columns]) if parts > 1 else df
+    return df.repartition(parts, *[F.col(f"`{c}`") for c in by or df.columns]) if parts > 1 else df
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
