@@ -522,8 +522,11 @@ def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def average_order_value_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders, revenue and average order value per customer country."""
-    fact = enriched_fact(spark, source_dir, customer_attrs=["country"])
+    """Orders, revenue and average order value per customer country.
+
+    The lines of a shared guest account are spread over tasks.
+    """
+    fact = enriched_fact(spark, source_dir, customer_attrs=["country"], split_hot_keys=True)
     out = fact.groupBy("country").agg(
         F.countDistinct("order_number").alias("orders"), total("sales_amount").alias("revenue")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starloom.plans import reports
+from starloom.plans.inputs import enriched_fact
 from starloom.plans.sql import statement
 from tests.compare import assert_same, duck
 
@@ -98,3 +99,10 @@ def test_heavy_hitters_meet_their_bounds(spark, medium_dir):
     for key, est in got.items():
         assert counts[key] >= 0.005 * n
         assert abs(est - counts[key]) <= 0.001 * n
+
+
+def test_spreading_frequent_keys_keeps_every_fact_line(spark, medium_dir):
+    plain = enriched_fact(spark, medium_dir, customer_attrs=["country"])
+    spread = enriched_fact(spark, medium_dir, customer_attrs=["country"], split_hot_keys=True)
+    assert spread.columns == plain.columns
+    assert spread.exceptAll(plain).isEmpty() and plain.exceptAll(spread).isEmpty()
